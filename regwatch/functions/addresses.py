@@ -16,7 +16,8 @@ def zip5(site_zip) -> Column:
     digits = F.regexp_extract(z, r"^([0-9]+)(\.[0-9]+)?$", 1)
     # integer part without leading zeros, then padded back to five digits
     value = F.regexp_replace(digits, r"^0+(.)", "$1")
-    return F.when(z.rlike(r"^[0-9]+(\.[0-9]+)?$") & (F.length(value) <= 5), F.lpad(value, 5, "0"))
+    padded = F.when(F.length(value) < 5, F.lpad(value, 5, "0")).otherwise(value)
+    return F.when(z.rlike(r"^[0-9]+(\.[0-9]+)?$"), padded)
 
 
 def _part(c: Column) -> Column:
@@ -32,13 +33,13 @@ def format_address(street, city, state, zip_code) -> Column:
 
 def address_key(address) -> Column:
     """Match key: lower-cased, trimmed, white-space runs made one space, no space beside commas."""
-    a = F.regexp_replace(F.lower(F.trim(_col(address))), r"\s+", " ")
+    a = F.trim(F.regexp_replace(F.lower(_col(address)), r"\s+", " "))
     return F.regexp_replace(a, r" ?, ?", ",")
 
 
 def establishment_name_key(estab_name) -> Column:
     """Establishment name lower-cased, trimmed, white-space runs made one space."""
-    return F.regexp_replace(F.trim(F.lower(_col(estab_name))), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(_col(estab_name)), r"\s+", " "))
 
 
 def clean_state(site_state) -> Column:
