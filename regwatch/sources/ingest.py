@@ -22,7 +22,7 @@ def typed_ingest(raw: DataFrame, required_long: list[str], optional_dates: list[
     for c in optional_dates:
         raw_v = F.col(c)
         empty = raw_v.isNull() | (F.trim(raw_v) == "")
-        bad = ~empty & F.try_to_date(raw_v, F.lit(DATE_FORMAT)).isNull()
+        bad = ~empty & F.try_to_date(raw_v, DATE_FORMAT).isNull()
         checks.append((bad, c))
     reason = F.lit(None).cast("string")
     for bad, name in reversed(checks):
@@ -32,6 +32,11 @@ def typed_ingest(raw: DataFrame, required_long: list[str], optional_dates: list[
     for c in required_long:
         good = good.withColumn(c, F.col(c).try_cast("bigint"))
     for c in optional_dates:
-        good = good.withColumn(c, F.try_to_date(F.col(c), F.lit(DATE_FORMAT)))
+        good = good.withColumn(c, F.try_to_date(F.col(c), DATE_FORMAT))
     quarantine = tagged.where(F.col("reason").isNotNull())
     return good, quarantine
+
+
+def typed_inspection_columns() -> tuple[list[str], list[str]]:
+    """The inspection columns typed at ingest: the id (required) and the opening date."""
+    return ["activity_nr"], ["open_date"]
