@@ -443,3 +443,35 @@ def heavy_hitter_standards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cited codes holding at least one percent of all violation rows."""
     return sketches.heavy_hitters(Tables(spark, data_dir).violation, "standard", 0.01).select("standard", "estimated_rows")
 
+
+
+# ---------------------------------------------------------------- nightly run
+
+def nightly_enforcement_refresh(spark: SparkSession, data_dir: str, run_date=RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """Run the whole daily job into ``out_dir`` (a new folder under the shared checkpoint
+    folder when not given) and return what it wrote: (step, output, rows)."""
+    from regwatch.plans.nightly import run_nightly
+    from regwatch.session import scratch_path
+
+    return run_nightly(spark, data_dir, out_dir or scratch_path(spark, "nightly"), run_date)
+
+
+# ---------------------------------------------------------------- text models
+
+def similar_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citation narratives that are near copies of others, with their group and its size."""
+    from regwatch.operators.similarity import similar_narratives as near_copies
+
+    return near_copies(narratives.citation_narratives(Tables(spark, data_dir).violation_gen_duty_std))
+
+
+def standard_from_narrative_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested rule paragraph for citations whose code is missing or has no rule, from a
+    model trained on the narratives of described citations."""
+    from regwatch.operators.classifier import labelled_citations, train_and_score
+
+    t = Tables(spark, data_dir)
+    cited = labelled_citations(t.violation, narratives.citation_narratives(t.violation_gen_duty_std),
+                               rules.combined_rule_lookup(t.rule_pages))
+    scored, _ = train_and_score(cited)
+    return scored

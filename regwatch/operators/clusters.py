@@ -3,7 +3,8 @@
 Records are linked through key nodes (a normalised name, a normalised address) rather than
 record-to-record pairs, so a key shared by many records costs one edge per record, never a
 pair per two records. Components are found by alternating minimum-label propagation
-(record -> key -> record) until no label changes; each round's labels are checkpointed to
+(record -> key -> record) with pointer jumping (a record takes its label's label), until no
+label changes; each round's labels are checkpointed to
 the shared checkpoint folder, which keeps the plan short and survives executor loss.
 """
 
@@ -31,11 +32,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     while True:
         key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel"))
         candidate = edges.join(key_label, key).groupBy(node).agg(F.min("klabel").alias("cand"))
-        updated = labels.join(candidate, node, "left").select(
-            node, F.least("label", F.coalesce("cand", "label")).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"),
+        stepped = labels.join(candidate, node, "left").select(
+            node, F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        # pointer jumping: take the label of the label, which halves chain lengths each round
+        parent = stepped.select(F.col(node).alias("_p"), F.col("label").alias("_pl"))
+        updated = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
+            node, F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"
         ).checkpoint()
-        changed = updated.where(F.col("_changed")).count()
+        changed = updated.where(F.col("label") < F.col("_old")).count()
         labels = updated.select(node, "label")
         if changed == 0:
             break
