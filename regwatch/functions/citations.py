@@ -63,8 +63,19 @@ def _after_state_step(standard, legacy: bool) -> Column:
     return F.when(s.startswith(STATE_PREFIX), state_key(s, legacy)).otherwise(s)
 
 
+_SEP = "\u001f"
+
+
+def _federal_groups(s: Column) -> list[Column]:
+    """The seven groups of ``FEDERAL_PATTERN`` ('' when absent) from one regex evaluation:
+    the match is rewritten to its groups joined by a separator, then split."""
+    joined = F.regexp_replace(s, FEDERAL_PATTERN, _SEP.join(f"${i}" for i in range(1, 8)))
+    parts = F.split(joined, _SEP)
+    return [F.coalesce(F.get(parts, i), F.lit("")) for i in range(7)]
+
+
 def _federal_form(s: Column, legacy: bool) -> Column:
-    g = [F.regexp_extract(s, FEDERAL_PATTERN, i) for i in range(1, 8)]
+    g = _federal_groups(s)
     part, section, letter, number, roman, subletter, subnumber = g
     if legacy:
         section_v = F.trim(_strip_zeros_both_ends(section))
@@ -98,9 +109,7 @@ def citation_shape(standard) -> Column:
     """Shape of a cited code: 'null', 'state', 'federal_N' (N parsed parts), 'fallback' or 'other'."""
     raw = _col(standard)
     s = _after_state_step(raw, False)
-    parts = sum(
-        (F.regexp_extract(s, FEDERAL_PATTERN, i) != "").cast("int") for i in range(1, 8)
-    )
+    parts = sum((g != "").cast("int") for g in _federal_groups(s))
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(raw.startswith(STATE_PREFIX), F.lit("state"))

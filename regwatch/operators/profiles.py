@@ -53,9 +53,7 @@ def open_cases_as_of(inspection: DataFrame, as_of) -> DataFrame:
 def top_cited_standards_by_state_year(inspections: DataFrame, violation: DataFrame, k: int = 10) -> DataFrame:
     """Per cleaned state and year of opening, the k most cited rule paragraphs (dense ranks,
     ties by paragraph). Violations are counted per (inspection, paragraph) before the join."""
-    per_insp = with_rule_key(violation.select("activity_nr", "standard")).where(
-        F.col("standard_paragraph").isNotNull()
-    ).groupBy("activity_nr", "standard_paragraph").agg(F.count(F.lit(1)).alias("n"))
+    per_insp = with_rule_key(violation.select("activity_nr", "standard").where(F.col("standard").isNotNull())).groupBy("activity_nr", "standard_paragraph").agg(F.count(F.lit(1)).alias("n"))
     insp = inspections.select(
         "activity_nr", clean_state("site_state").alias("state"), F.year("open_date").alias("year")
     ).where(F.col("state").isNotNull() & F.col("year").isNotNull())
@@ -78,9 +76,7 @@ def establishment_key(inspections: DataFrame) -> DataFrame:
 def repeat_offender_establishments(inspection: DataFrame, violation: DataFrame) -> DataFrame:
     """Establishments cited for the same rule paragraph in two or more inspections."""
     insp = establishment_key(latest_inspection_versions(inspection)).select("activity_nr", "estab_key", "state", "open_date")
-    cited = with_rule_key(violation.select("activity_nr", "standard")).where(
-        F.col("standard_paragraph").isNotNull()
-    ).select("activity_nr", "standard_paragraph").distinct()
+    cited = with_rule_key(violation.select("activity_nr", "standard").where(F.col("standard").isNotNull())).select("activity_nr", "standard_paragraph").distinct()
     joined = cited.join(insp, "activity_nr")
     return joined.groupBy("estab_key", "state", "standard_paragraph").agg(
         F.count_distinct("activity_nr").alias("inspections"),

@@ -90,9 +90,23 @@ def combined_rule_lookup(pages: DataFrame) -> DataFrame:
     return combine_rules(state_rules_ordered(pages), federal)
 
 
+def citation_dictionary(violations: DataFrame, legacy: bool = False) -> DataFrame:
+    """(standard, standard_paragraph) for every distinct cited code.
+
+    Codes repeat heavily (one code can hold a tenth of all rows), so the regular expressions
+    run once per distinct code instead of once per violation row.
+    """
+    codes = violations.select("standard").where(F.col("standard").isNotNull()).distinct()
+    return codes.select("standard", normalize_citation("standard", legacy).alias("standard_paragraph"))
+
+
 def with_rule_key(violations: DataFrame, legacy: bool = False) -> DataFrame:
-    """Adds ``standard_paragraph``, the normalised citation key of ``standard``."""
-    return violations.withColumn("standard_paragraph", normalize_citation("standard", legacy))
+    """Adds ``standard_paragraph``, the normalised citation key of ``standard``.
+
+    The key comes from a join with the code dictionary; it is small, so adaptive execution
+    broadcasts it and the violation rows are never shuffled for it. Null codes keep a null key.
+    """
+    return violations.join(citation_dictionary(violations, legacy), "standard", "left")
 
 
 def describe_violations(violations: DataFrame, lookup: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -109,7 +123,7 @@ def describe_violations(violations: DataFrame, lookup: DataFrame, columns: list[
 
 def unmatched_citation_keys(violation: DataFrame, lookup: DataFrame) -> DataFrame:
     """Normalised keys with no rule: how many violation rows cite them and an example code."""
-    keyed = with_rule_key(violation.select("standard")).where(F.col("standard_paragraph").isNotNull())
+    keyed = with_rule_key(violation.select("standard").where(F.col("standard").isNotNull()))
     per_key = keyed.groupBy("standard_paragraph").agg(
         F.count(F.lit(1)).alias("violations"), F.min("standard").alias("example_standard")
     )
