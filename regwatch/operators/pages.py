@@ -23,7 +23,7 @@ RULE_LINK_EXCLUDE = r"App[A-Z]"
 HEADER_LIST_PATTERN = r"""(?is)<ul\s(?:[^>]*?\s)?class\s*=\s*(["'])bulleted-list-header node-header\1[^>]*>(.*?)</ul\s*>"""
 HEADER_FIELDS = ["part_number", "part_title", "subpart", "subpart_title", "standard_number", "standard_title"]
 # Paragraph blocks of a federal rule page and where their id and text come from.
-PARAGRAPH_BLOCK_SPLIT = r"""(?i)<div\s+class\s*=\s*["']field--item["']\s*>"""
+PARAGRAPH_BLOCK_SPLIT = r"""(?i)<div\s(?:[^>]*?\s)?class\s*=\s*["']field--item["'][^>]*>"""
 STANDARD_LINK_PATTERN = (
     r"""(?is)<div\s+class\s*=\s*["']paragraph paragraph--type--regulations-standard-number """
     r"""paragraph--view-mode--default["'][^>]*>.*?<a\s[^>]*?href\s*=\s*["']/laws-regs/interlinking/standards/([^"']*)["']"""

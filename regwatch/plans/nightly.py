@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regwatch.operators.rules import RULE_COLUMNS, combine_rules, federal_rules_ordered, state_rules_ordered
 from regwatch.plans.consolidate import run_consolidation
 from regwatch.plans.reports import run_inspection_report, run_violation_report
-from regwatch.sources.csv_io import write_csv
+from regwatch.sources.csv_io import write_rules
 from regwatch.sources.state import read_table_or_none
 from regwatch.sources.tables import RECORD_DATASETS, Tables
 
@@ -38,8 +38,8 @@ def refresh_rule_tables(spark: SparkSession, pages: DataFrame, out_dir: str) ->
     federal.write.mode("overwrite").parquet(f"{base}/standards")
     state_rules_ordered(pages).write.mode("overwrite").parquet(f"{base}/state_standards")
     federal, state = spark.read.parquet(f"{base}/standards"), spark.read.parquet(f"{base}/state_standards")
-    write_csv(federal.orderBy("url", "pos").select(*RULE_COLUMNS).coalesce(1), f"{base}/standards_csv")
-    write_csv(state.orderBy("url", "pos").select(*RULE_COLUMNS).coalesce(1), f"{base}/state_standards_csv")
+    write_rules(federal.orderBy("url", "pos"), f"{base}/standards_csv", RULE_COLUMNS)
+    write_rules(state.orderBy("url", "pos"), f"{base}/state_standards_csv", RULE_COLUMNS)
     rejects.write.mode("overwrite").parquet(f"{base}/rejected_rule_pages")
     combine_rules(state, federal).write.mode("overwrite").parquet(f"{base}/rule_lookup")
     spark.createDataFrame([(current["fingerprint"], current["pages"])], "fingerprint string, pages long").write.mode(

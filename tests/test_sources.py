@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from regwatch.sources.csv_io import read_csv, union_by_name, write_csv
 from regwatch.sources.ingest import typed_ingest
+from regwatch.sources.pages import read_pages
 from regwatch.sources.snapshots import select_latest_snapshots, short_history_shards, snapshot_gaps
 from regwatch.sources.zipped import read_zipped_csv
 
@@ -79,3 +80,24 @@ def test_union_by_name(spark):
     got = sorted(tuple(r) for r in union_by_name([a, b]).collect())
     assert got == [(1, "g", None), (2, None, "x")]
     assert io is not None
+
+
+def test_read_saved_html_pages(spark):
+    folder = tempfile.mkdtemp(prefix="pages-")
+    os.makedirs(os.path.join(folder, "rules"))
+    with open(os.path.join(folder, "rules", "division-1.html"), "w") as fh:
+        fh.write("<h2>Division 1</h2>")
+    rows = read_pages(spark, folder, fmt="html", url_prefix="https://state-rules.example.org/").collect()
+    assert [(r.url, r.html) for r in rows] == [("https://state-rules.example.org/rules/division-1.html", "<h2>Division 1</h2>")]
+
+
+def test_source_keys(spark):
+    from pyspark.sql import functions as F
+    from regwatch.functions.dates import numbered_keys, snapshot_stamp, source_key
+
+    df = spark.createDataFrame([("violation", D(2022, 1, 20))], "dataset string, snapshot_date date")
+    row = df.select(source_key("enf_%s_%s.csv.zip", "dataset", snapshot_stamp("snapshot_date", 1)).alias("k"),
+                    numbered_keys("division-%d.html", 1, 6).alias("urls")).first()
+    assert row.k == "enf_violation_20220119.csv.zip"
+    assert row.urls == [f"division-{n}.html" for n in range(1, 7)]
+    assert F is not None
