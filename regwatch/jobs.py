@@ -80,13 +80,13 @@ def citation_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_citation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citation keys with no rule in the combined lookup, with their frequency."""
     t = Tables(spark, data_dir)
-    return rules.unmatched_citation_keys(t.violation, rules.combined_rule_lookup(t.rule_pages))
+    return rules.unmatched_citation_keys(t.violation, rules.rule_lookup_for_joins(t.rule_pages))
 
 
 def rule_match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of violations the rule lookup describes, per year and code kind."""
     t = Tables(spark, data_dir)
-    return rules.rule_match_rate_by_year(t.violation, rules.combined_rule_lookup(t.rule_pages))
+    return rules.rule_match_rate_by_year(t.violation, rules.rule_lookup_for_joins(t.rule_pages))
 
 
 # ---------------------------------------------------------------- narratives
@@ -163,7 +163,7 @@ def describe_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation row with its key and the rule title and text."""
     t = Tables(spark, data_dir)
     v = t.violation.select("activity_nr", "citation_id", "standard")
-    return rules.describe_violations(v, rules.combined_rule_lookup(t.rule_pages), ["standard_title", "paragraph_text"]).select(
+    return rules.describe_violations(v, rules.rule_lookup_for_joins(t.rule_pages), ["standard_title", "paragraph_text"]).select(
         "activity_nr", "citation_id", "standard", "standard_paragraph", "standard_title", "paragraph_text"
     )
 
@@ -264,7 +264,7 @@ def state_violation_report(spark: SparkSession, data_dir: str, state: str = STAT
     """Recent in-state violations with narrative, key and rule description."""
     t = Tables(spark, data_dir)
     return reports.state_violation_report(t.inspection, t.violation, t.violation_gen_duty_std,
-                                          rules.combined_rule_lookup(t.rule_pages), state, opened_after)
+                                          rules.rule_lookup_for_joins(t.rule_pages), state, opened_after)
 
 
 def state_inspection_report(spark: SparkSession, data_dir: str, state: str = STATE, opened_after=OPENED_AFTER) -> DataFrame:
@@ -345,7 +345,7 @@ def penalties_by_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean current penalty per rule paragraph with its title."""
     t = Tables(spark, data_dir)
     return penalties.penalties_by_standard(versions.latest_violation_versions(t.violation),
-                                           rules.combined_rule_lookup(t.rule_pages))
+                                           rules.rule_lookup_for_joins(t.rule_pages))
 
 
 def penalty_reduction_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,6 +472,6 @@ def standard_from_narrative_classifier(spark: SparkSession, data_dir: str) -> Da
 
     t = Tables(spark, data_dir)
     cited = labelled_citations(t.violation, narratives.citation_narratives(t.violation_gen_duty_std),
-                               rules.combined_rule_lookup(t.rule_pages))
+                               rules.rule_lookup_for_joins(t.rule_pages))
     scored, _ = train_and_score(cited)
     return scored

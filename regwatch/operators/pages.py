@@ -94,6 +94,32 @@ def crawl_rule_links(pages: DataFrame, index_url: str = INDEX_URL, parts: str =
     )
 
 
+def header_items(html) -> F.Column:
+    """Cleaned items of the page's header list, labels removed (empty when there is none)."""
+    return _header_items(F.col(html) if isinstance(html, str) else html)
+
+
+def paragraph_blocks(html) -> F.Column:
+    """The page cut at each ``field--item`` div: one string per block, in page order."""
+    h = F.col(html) if isinstance(html, str) else html
+    return F.slice(F.split(h, PARAGRAPH_BLOCK_SPLIT), 2, 1_000_000_000)
+
+
+def paragraph_id(block: F.Column) -> F.Column:
+    """Interlinking path of the block's standard-number link, else its first span id."""
+    return F.when(block.rlike(STANDARD_LINK_PATTERN), F.regexp_extract(block, STANDARD_LINK_PATTERN, 1)).otherwise(
+        F.regexp_extract(block, SPAN_ID_PATTERN, 1))
+
+
+def paragraph_text(block: F.Column) -> F.Column:
+    """The block's ``<strong><em>`` heading, else its paragraph body, cleaned; null if neither."""
+    text = (
+        F.when(block.rlike(HEADING_TEXT_PATTERN), F.regexp_extract(block, HEADING_TEXT_PATTERN, 1))
+        .when(block.rlike(BODY_TEXT_PATTERN), F.regexp_extract(block, BODY_TEXT_PATTERN, 1))
+    )
+    return clean_html_text(text)
+
+
 def _header_items(html: F.Column) -> F.Column:
     inner = F.regexp_extract(html, HEADER_LIST_PATTERN, 2)
     items = F.regexp_extract_all(inner, F.lit(r"(?is)<li\b[^>]*>(.*?)</li\s*>"), 1)
@@ -139,20 +165,10 @@ def rule_paragraphs(pages: DataFrame) -> DataFrame:
     is the interlinking path of the standard-number link, else the first span id; the text is
     the ``<strong><em>`` heading, else the paragraph body, cleaned.
     """
-    blocks = pages.select(
-        "url", F.posexplode(F.slice(F.split("html", PARAGRAPH_BLOCK_SPLIT), 2, 1_000_000_000)).alias("pos", "block")
-    )
-    link_id = F.regexp_extract("block", STANDARD_LINK_PATTERN, 1)
-    span_id = F.regexp_extract("block", SPAN_ID_PATTERN, 1)
-    has_link = F.col("block").rlike(STANDARD_LINK_PATTERN)
-    pid = F.when(has_link, link_id).otherwise(span_id)
-    text = (
-        F.when(F.col("block").rlike(HEADING_TEXT_PATTERN), F.regexp_extract("block", HEADING_TEXT_PATTERN, 1))
-        .when(F.col("block").rlike(BODY_TEXT_PATTERN), F.regexp_extract("block", BODY_TEXT_PATTERN, 1))
-    )
+    blocks = pages.select("url", F.posexplode(paragraph_blocks("html")).alias("pos", "block"))
     return (
-        blocks.select("url", F.col("pos").cast("int").alias("pos"), pid.alias("standard_paragraph"),
-                      clean_html_text(text).alias("paragraph_text"))
+        blocks.select("url", F.col("pos").cast("int").alias("pos"), paragraph_id(F.col("block")).alias("standard_paragraph"),
+                      paragraph_text(F.col("block")).alias("paragraph_text"))
         .where(F.col("standard_paragraph").isNotNull() & (F.col("standard_paragraph") != ""))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regwatch.functions.citations import citation_kind, normalize_citation
+from regwatch.functions.urls import extract_hrefs, resolve_url
 from regwatch.operators import pages as P
 
 # Column order of the federal and state rule tables.
@@ -20,27 +21,62 @@ def _null_str() -> F.Column:
     return F.lit(None).cast("string")
 
 
+def _page_facts(latest: DataFrame) -> DataFrame:
+    """Everything the federal crawl needs from one page, extracted in a single pass:
+    absolute links, header status and items, and the identified paragraphs."""
+    hrefs = F.transform(extract_hrefs("html"), lambda h: resolve_url(F.col("url"), h))
+    paragraphs = F.filter(
+        F.transform(P.paragraph_blocks("html"), lambda b, i: F.struct(
+            i.cast("int").alias("pos"), P.paragraph_id(b).alias("standard_paragraph"),
+            P.paragraph_text(b).alias("paragraph_text"))),
+        lambda p: p["standard_paragraph"].isNotNull() & (p["standard_paragraph"] != ""),
+    )
+    return latest.select(
+        "url", hrefs.alias("hrefs"), F.col("html").rlike(P.HEADER_LIST_PATTERN).alias("has_header"),
+        P.header_items("html").alias("items"), paragraphs.alias("paragraphs"),
+    )
+
+
 def federal_rules_ordered(pages: DataFrame, index_url: str = P.INDEX_URL, parts: str = P.PART_NUMBERS):
     """Federal rule rows with their page url and position, plus the rejected pages.
 
     Returns ``(rules, rejects)``. ``rules`` has the eight rule columns and ``url``, ``pos``;
-    the section row of each page comes after its paragraphs.
+    the section row of each page comes after its paragraphs. Each stored page is parsed once;
+    the crawl is then two hops of joins over the extracted links (index -> part pages -> rule
+    pages), and the rows come from exploding the accepted pages' paragraph lists.
     """
-    links = P.crawl_rule_links(pages, index_url, parts)
-    headers = P.rule_page_headers(pages, links)
-    accepted = P.latest_pages(pages).join(headers.select("url"), "url", "left_semi")
-    paragraphs = P.rule_paragraphs(accepted).join(headers, "url", "inner").select(
-        "url", "pos", *[F.col(c) if c in P.HEADER_FIELDS + ["standard_paragraph", "paragraph_text"] else _null_str().alias(c)
-                        for c in RULE_COLUMNS]
+    facts = _page_facts(P.latest_pages(pages))
+    part_urls = facts.where(F.col("url") == index_url).select(F.explode("hrefs").alias("part_url")).where(
+        F.col("part_url").rlike(parts)).distinct()
+    rule_links = (
+        facts.join(part_urls, facts["url"] == part_urls["part_url"])
+        .select("part_url", F.explode("hrefs").alias("rule_url"))
+        .where(F.col("rule_url").rlike(P.RULE_LINK_INCLUDE) & ~F.col("rule_url").rlike(P.RULE_LINK_EXCLUDE))
+        .groupBy("rule_url").agg(F.min("part_url").alias("part_url"))
+    )
+    crawled = rule_links.join(facts, rule_links["rule_url"] == facts["url"], "left")
+    ok = F.col("has_header") & (F.size("items") >= 6)
+    accepted = crawled.where(ok).select(
+        F.col("rule_url").alias("url"), "paragraphs",
+        *[F.get(F.col("items"), i).alias(n) for i, n in enumerate(P.HEADER_FIELDS)],
+    )
+    paragraph_rows = accepted.select("url", *P.HEADER_FIELDS, F.explode("paragraphs").alias("p")).select(
+        "url", F.col("p.pos").alias("pos"),
+        *[F.col(f"p.{c}").alias(c) if c in ("standard_paragraph", "paragraph_text") else
+          (F.col(c) if c in P.HEADER_FIELDS else _null_str().alias(c)) for c in RULE_COLUMNS],
     )
-    sections = headers.select(
+    sections = accepted.select(
         "url", F.lit(_SECTION_ROW_POS).alias("pos"),
         *[(F.col("standard_number") if c == "standard_paragraph" else
            F.col("standard_title") if c == "paragraph_text" else F.col(c)).alias(c) for c in RULE_COLUMNS],
     )
-    rules = paragraphs.unionByName(sections)
-    rejects = P.rejected_rule_pages(pages, links)
-    return rules, rejects
+    reason = (
+        F.when(F.col("url").isNull(), F.lit("missing"))
+        .when(~F.col("has_header"), F.lit("no_header"))
+        .when(F.size("items") < 6, F.lit("short_header"))
+    )
+    rejects = crawled.select(F.col("rule_url").alias("url"), reason.alias("reason")).where(F.col("reason").isNotNull())
+    return paragraph_rows.unionByName(sections), rejects
 
 
 def build_federal_rules(pages: DataFrame, index_url: str = P.INDEX_URL, parts: str = P.PART_NUMBERS):
@@ -90,6 +126,19 @@ def combined_rule_lookup(pages: DataFrame) -> DataFrame:
     return combine_rules(state_rules_ordered(pages), federal)
 
 
+# Stored page text up to which the rule lookup derived from it is broadcast. The lookup holds
+# at most one row per paragraph of those pages, so its size is bounded by the page text.
+MAX_PAGE_BYTES_FOR_BROADCAST = 256 * 1024 * 1024
+
+
+def rule_lookup_for_joins(pages: DataFrame) -> DataFrame:
+    """The combined lookup, marked for broadcast when the stored pages it is extracted from
+    are within ``MAX_PAGE_BYTES_FOR_BROADCAST`` (checked on the input, a one-column scan)."""
+    lookup = combined_rule_lookup(pages)
+    page_bytes = pages.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
+    return F.broadcast(lookup) if page_bytes <= MAX_PAGE_BYTES_FOR_BROADCAST else lookup
+
+
 def citation_dictionary(violations: DataFrame, legacy: bool = False) -> DataFrame:
     """(standard, standard_paragraph) for every distinct cited code.
 
@@ -103,8 +152,11 @@ def citation_dictionary(violations: DataFrame, legacy: bool = False) -> DataFram
 def with_rule_key(violations: DataFrame, legacy: bool = False) -> DataFrame:
     """Adds ``standard_paragraph``, the normalised citation key of ``standard``.
 
-    The key comes from a join with the code dictionary; it is small, so adaptive execution
-    broadcasts it and the violation rows are never shuffled for it. Null codes keep a null key.
+    The key comes from a join with the code dictionary. The dictionary is the result of a
+    shuffle stage, so adaptive execution knows its real size before planning the join: below
+    the broadcast threshold it is broadcast and the violation rows are never shuffled for it
+    (one code can hold a tenth of all rows); above it the join is a shuffle join whose hot
+    keys are split by the skew-join rule. Null codes keep a null key.
     """
     return violations.join(citation_dictionary(violations, legacy), "standard", "left")
 
@@ -112,9 +164,10 @@ def with_rule_key(violations: DataFrame, legacy: bool = False) -> DataFrame:
 def describe_violations(violations: DataFrame, lookup: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Violations with the rule columns of the exactly matching lookup row (left join).
 
-    The lookup has one row per key, so the violation row count is preserved. It is built
-    from stored pages and stays small, so adaptive execution broadcasts it at run time;
-    if it ever grows it is shuffled and a hot key is split by the skew-join rule.
+    The lookup has one row per key, so the violation row count is preserved. Pass the result
+    of ``rule_lookup_for_joins`` to have it broadcast behind its size check; an unmarked
+    lookup is broadcast by adaptive execution when small, else joined by shuffle with skew
+    splitting for a hot key.
     """
     cols = columns or [c for c in RULE_COLUMNS if c != "standard_paragraph"]
     keyed = violations if "standard_paragraph" in violations.columns else with_rule_key(violations)

@@ -115,3 +115,23 @@ def test_plain_text_drops_scripts_and_decodes(site):
 def test_duplicates(site):
     dup = P.duplicate_page_fetches(site).collect()
     assert [(d.url, d.copies, d.versions) for d in dup] == [(f"{BASE}/1910/1910.147", 2, 2)]
+
+
+def test_federal_rules_agree_with_headers_and_paragraphs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from regwatch.sources.tables import Tables
+
+    p = Tables(spark, sf001).rule_pages
+    links = P.crawl_rule_links(p)
+    heads = P.rule_page_headers(p, links)
+    paras = P.rule_paragraphs(P.latest_pages(p).join(heads.select("url"), "url", "left_semi")).join(heads, "url")
+    expected = sorted(
+        [(r.url, r.standard_paragraph, r.paragraph_text, r.standard_title) for r in paras.collect()]
+        + [(r.url, r.standard_number, r.standard_title, r.standard_title) for r in heads.collect()]
+    )
+    fed, rejects = federal_rules_ordered(p)
+    got = sorted((r.url, r.standard_paragraph, r.paragraph_text, r.standard_title) for r in fed.collect())
+    assert got == expected
+    assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in P.rejected_rule_pages(p, links).collect())
+    assert F is not None
