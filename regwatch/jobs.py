@@ -475,3 +475,19 @@ def standard_from_narrative_classifier(spark: SparkSession, data_dir: str) -> Da
                                rules.rule_lookup_for_joins(t.rule_pages))
     scored, _ = train_and_score(cited)
     return scored
+
+
+# ---------------------------------------------------------------- further analyses
+
+def violations_by_industry_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections, violations, serious violations and penalties per industry sector and year."""
+    t = Tables(spark, data_dir)
+    return profiles.violations_by_industry_sector(versions.latest_inspection_versions(t.inspection),
+                                                  versions.latest_violation_versions(t.violation))
+
+
+def inspection_to_accident_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from an accident to the opening of its related inspections, per state and year."""
+    t = Tables(spark, data_dir)
+    return accidents.inspection_to_accident_lag(t.accident_injury, t.accident,
+                                                versions.latest_inspection_versions(t.inspection))

@@ -34,3 +34,24 @@ def accident_keyword_counts(accident: DataFrame) -> DataFrame:
         F.count_distinct("summary_nr").alias("accidents"),
         F.count_distinct(F.when(F.col("fatality") == "X", F.col("summary_nr"))).alias("fatal"),
     )
+
+
+def inspection_to_accident_lag(injury: DataFrame, accident: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Per cleaned state of the inspection and year of the accident: linked (accident,
+    inspection) pairs, mean and largest days from the accident to the inspection's opening,
+    and how many opened within seven days."""
+    from regwatch.functions.addresses import clean_state
+
+    pairs = injury.where(F.col("rel_insp_nr").isNotNull()).select(
+        "summary_nr", F.col("rel_insp_nr").alias("activity_nr")).distinct()
+    dated = pairs.join(accident.select("summary_nr", "event_date"), "summary_nr").join(
+        inspections.select("activity_nr", "open_date", clean_state("site_state").alias("state")), "activity_nr")
+    lag = F.datediff("open_date", "event_date")
+    return dated.where(F.col("event_date").isNotNull() & F.col("open_date").isNotNull()).groupBy(
+        "state", F.year("event_date").alias("year")
+    ).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count(F.when(lag <= 7, 1)).alias("within_week"),
+    )

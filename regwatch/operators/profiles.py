@@ -83,3 +83,25 @@ def repeat_offender_establishments(inspection: DataFrame, violation: DataFrame)
         F.min("open_date").alias("first_open"),
         F.max("open_date").alias("last_open"),
     ).where(F.col("inspections") >= 2)
+
+
+def violations_by_industry_sector(inspections: DataFrame, violations: DataFrame) -> DataFrame:
+    """Per two-digit industry sector (first two characters of the trimmed NAICS code) and year
+    of opening: inspections, violations, serious violations and current penalty total.
+
+    Violations are reduced to one row per inspection before the join.
+    """
+    per_insp = violations.groupBy("activity_nr").agg(
+        F.count(F.lit(1)).alias("v"), F.count(F.when(F.col("viol_type") == "S", 1)).alias("s"),
+        F.sum("current_penalty").alias("p"),
+    )
+    insp = inspections.select(
+        "activity_nr", F.substring(F.trim("naics_code"), 1, 2).alias("sector"), F.year("open_date").alias("year")
+    ).where(F.col("sector").rlike("^[0-9]{2}$") & F.col("year").isNotNull())
+    joined = insp.join(per_insp, "activity_nr", "left")
+    return joined.groupBy("sector", "year").agg(
+        F.count(F.lit(1)).alias("inspections"),
+        F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("violations"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("serious"),
+        F.coalesce(F.sum("p"), F.lit(0.0)).alias("current_penalty"),
+    )
