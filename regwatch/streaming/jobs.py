@@ -103,45 +103,67 @@ def read_inspection_geocodes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed inspection table
 
+# Width of the activity_nr ranges the keyed table is stored by. Ids rise over time, so a day's
+# load touches few ranges and only those are rewritten.
+ID_RANGE_WIDTH = 100_000
+
+
+def _latest_manifest(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    manifests = read_batches(spark, _out(out_dir, "manifest"), before=before)
+    if manifests is None:
+        return None
+    last = manifests.agg(F.max("batch_id")).first()[0]
+    return None if last is None else manifests.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def start_inspection_upserts(inspections: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Merge each batch of loaded rows into the keyed inspection table.
 
     The merge keeps, per activity_nr, the version ``latest_inspection_versions`` would choose
     among the stored row and the new rows; because that choice is associative, merging days
-    one at a time, several at once, or replaying a day gives the same table. Each merge writes
-    a new table version and then records it, with the last applied load day, in a state table.
+    one at a time, several at once, or replaying a day gives the same table.
+
+    The table is stored by ranges of activity_nr. A batch rewrites only the ranges it touches,
+    as a new version, and then writes a manifest (range -> version, last applied load day);
+    a replayed batch rewrites the same version from the same previous manifest.
     """
-    state_path = _out(out_dir, "state")
+    table_dir = _out(out_dir, "table")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = read_table_or_none(spark, state_path)
-        current = None
-        if state is not None:
-            row = state.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
-            if row is not None:
-                current = spark.read.parquet(row["table_path"])
-        rows = batch.drop("versions") if "versions" in batch.columns else batch
-        if current is not None:
-            rows = current.drop("versions").unionByName(rows)
-        merged = latest_inspection_versions(rows).drop("versions")
-        path = _out(out_dir, f"table/version={batch_id}")
-        merged.write.mode("overwrite").parquet(path)
-        last_day = batch.agg(F.max(utc_day("load_dt"))).first()[0]
-        spark.createDataFrame([(path, last_day)], "table_path string, last_day date").write.mode(
-            "overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+        rows = batch.withColumn("id_range", F.floor(F.col("activity_nr") / F.lit(ID_RANGE_WIDTH)))
+        touched = rows.select("id_range").distinct()
+        previous = _latest_manifest(spark, out_dir, before=batch_id)
+        merged_input = rows
+        if previous is not None:
+            stored = spark.read.parquet(table_dir).join(
+                previous.select("id_range", "version"), ["id_range", "version"], "left_semi"
+            ).join(touched, "id_range", "left_semi").drop("version")
+            merged_input = stored.unionByName(rows)
+        merged = latest_inspection_versions(merged_input).drop("versions")
+        merged.write.mode("overwrite").partitionBy("id_range").parquet(f"{table_dir}/version={batch_id}")
+        last_day = rows.agg(F.max(utc_day("load_dt"))).first()[0]
+        if previous is not None:
+            earlier = previous.agg(F.max("last_day")).first()[0]
+            last_day = max(d for d in (last_day, earlier) if d is not None) if (last_day or earlier) else None
+        fresh = touched.select("id_range", F.lit(batch_id).cast("long").alias("version"))
+        manifest = fresh if previous is None else previous.select("id_range", "version").join(
+            touched, "id_range", "left_anti").unionByName(fresh)
+        manifest.withColumn("last_day", F.lit(last_day).cast("date")).coalesce(1).write.mode("overwrite").parquet(
+            f"{_out(out_dir, 'manifest')}/batch_id={batch_id}")
 
     run_available(inspections.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def read_inspection_upserts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The keyed inspection table as of the last applied batch."""
-    state = spark.read.parquet(_out(out_dir, "state"))
-    row = state.orderBy(F.desc("batch_id")).first()
-    return spark.read.parquet(row["table_path"])
+    manifest = _latest_manifest(spark, out_dir)
+    table = spark.read.parquet(_out(out_dir, "table"))
+    return table.join(manifest.select("id_range", "version"), ["id_range", "version"], "left_semi").drop(
+        "id_range", "version")
 
 
 def last_applied_day(spark: SparkSession, out_dir: str):
     """The last load day merged into the keyed table, or None before the first batch."""
-    state = read_table_or_none(spark, _out(out_dir, "state"))
-    return None if state is None else state.agg(F.max("last_day")).first()[0]
+    manifest = _latest_manifest(spark, out_dir)
+    return None if manifest is None else manifest.agg(F.max("last_day")).first()[0]
