@@ -3,7 +3,8 @@ three streams in any relative order (a violation may precede its inspection, a n
 may come late), and the written report converges to the batch report over all input.
 
 One streaming query reads the union of the three streams in a common envelope. Each
-micro-batch (1) stores its raw rows per source under its own batch folder, then (2) rebuilds
+micro-batch (1) stores its raw rows per source under its own batch folder, partitioned by
+activity_nr range, then (2) rebuilds
 the report only for the activity_nr values the batch touched, from all rows stored so far,
 and stores those rows with the touched ids. The current report takes, for each id, the rows
 of the latest batch that touched it. Replaying a batch rewrites the same folders.
@@ -21,9 +22,16 @@ from regwatch.operators.scope import DEFAULT_OPENED_AFTER, DEFAULT_STATE
 from regwatch.plans.reports import state_violation_report
 from regwatch.streaming.batches import read_batches, run_available, write_batch
 
+# Width of the activity_nr ranges the raw rows are stored by.
+ID_RANGE_WIDTH = 100_000
+
 REPORT_COLUMNS = ["activity_nr", "citation_id", "standard_paragraph", "line_text", "paragraph_text"]
 
 
+def _id_range(col: str) -> F.Column:
+    return F.floor(F.col(col) / F.lit(ID_RANGE_WIDTH))
+
+
 def _envelope(name: str, stream: DataFrame) -> DataFrame:
     return stream.select(F.lit(name).alias("source"), "activity_nr", F.to_json(F.struct(*stream.columns)).alias("row"))
 
@@ -35,19 +43,23 @@ def start_violation_report(streams: dict[str, DataFrame], lookup: DataFrame, out
     union = reduce(DataFrame.unionByName, [_envelope(n, s) for n, s in streams.items()])
     base = out_dir.rstrip("/")
 
-    def stored(spark: SparkSession, name: str, upto: int) -> DataFrame:
-        df = read_batches(spark, f"{base}/raw/{name}")
-        return df.where(F.col("batch_id") <= upto).drop("batch_id")
+    def stored(spark: SparkSession, name: str, upto: int, touched: DataFrame) -> DataFrame:
+        # raw rows are stored by id range, so the join on the touched ranges prunes the
+        # partitions read (dynamic partition pruning) before the exact semi join on ids
+        df = read_batches(spark, f"{base}/raw/{name}").where(F.col("batch_id") <= upto)
+        df = df.join(touched.select("id_range").distinct(), "id_range", "left_semi")
+        return df.join(touched.select("activity_nr"), "activity_nr", "left_semi").drop("batch_id", "id_range")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for name, schema in schemas.items():
             rows = batch.where(F.col("source") == name).select(F.from_json("row", schema).alias("r")).select("r.*")
-            write_batch(rows, f"{base}/raw/{name}", batch_id)
+            rows.withColumn("id_range", _id_range("activity_nr")).write.mode("overwrite").partitionBy(
+                "id_range").parquet(f"{base}/raw/{name}/batch_id={batch_id}")
         touched = batch.where(F.col("activity_nr").isNotNull()).select("activity_nr").distinct()
         write_batch(touched, f"{base}/touched", batch_id)
-        touched = spark.read.parquet(f"{base}/touched/batch_id={batch_id}")
-        tables = {n: stored(spark, n, batch_id).join(touched, "activity_nr", "left_semi") for n in schemas}
+        touched = spark.read.parquet(f"{base}/touched/batch_id={batch_id}").withColumn("id_range", _id_range("activity_nr"))
+        tables = {n: stored(spark, n, batch_id, touched) for n in schemas}
         report = state_violation_report(tables["inspection"], tables["violation"], tables["violation_gen_duty_std"],
                                         lookup, state, opened_after)
         write_batch(report, f"{base}/report", batch_id)
