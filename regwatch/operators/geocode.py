@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regwatch.functions.addresses import address_key, clean_state, format_address, zip5
+from regwatch.operators.joins import left_join_nonnull
 
 LOCATION_COLUMNS = ["latitude", "longitude", "geometry", "confidence"]
 
@@ -47,13 +48,7 @@ def match_addresses(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     they come back with null coordinates.
     """
     keyed = rows.withColumn("_key", address_key("address"))
-    with_key = keyed.where(F.col("_key").isNotNull())
-    without = keyed.where(F.col("_key").isNull())
-    matched = with_key.join(gazetteer_by_key(gazetteer), "_key", "left")
-    nulls = without
-    for c, t in zip(LOCATION_COLUMNS, ["double", "double", "string", "string"]):
-        nulls = nulls.withColumn(c, F.lit(None).cast(t))
-    return matched.unionByName(nulls).drop("_key")
+    return left_join_nonnull(keyed, gazetteer_by_key(gazetteer), ["_key"]).drop("_key")
 
 
 def geocode_inspections(inspection: DataFrame, gazetteer: DataFrame, with_site: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regwatch.functions.text import fold_text, remove_breaks
+from regwatch.operators.joins import left_join_nonnull
 
 
 def reassemble_lines(lines: DataFrame, keys: Sequence[str], order: str, text: str,
@@ -49,7 +50,7 @@ def attach_narratives(violations: DataFrame, gen_duty: DataFrame) -> DataFrame:
     keys = violations.select("activity_nr", "citation_id")
     lines = gen_duty.join(keys, on=["activity_nr", "citation_id"], how="left_semi")
     text = citation_narratives(lines).select("activity_nr", "citation_id", "line_text")
-    return violations.join(text, on=["activity_nr", "citation_id"], how="left")
+    return left_join_nonnull(violations, text, ["activity_nr", "citation_id"])
 
 
 def count_occurrences(haystack, needle) -> F.Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regwatch.functions.citations import citation_kind, normalize_citation
 from regwatch.functions.urls import extract_hrefs, resolve_url
 from regwatch.operators import pages as P
+from regwatch.operators.joins import left_join_nonnull
 
 # Column order of the federal and state rule tables.
 RULE_COLUMNS = [
@@ -171,7 +172,7 @@ def describe_violations(violations: DataFrame, lookup: DataFrame, columns: list[
     """
     cols = columns or [c for c in RULE_COLUMNS if c != "standard_paragraph"]
     keyed = violations if "standard_paragraph" in violations.columns else with_rule_key(violations)
-    return keyed.join(lookup.select("standard_paragraph", *cols), "standard_paragraph", "left")
+    return left_join_nonnull(keyed, lookup.select("standard_paragraph", *cols), ["standard_paragraph"])
 
 
 def unmatched_citation_keys(violation: DataFrame, lookup: DataFrame) -> DataFrame:
