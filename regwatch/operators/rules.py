@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from regwatch.functions.citations import citation_kind, normalize_citation
 from regwatch.functions.urls import extract_hrefs, resolve_url
 from regwatch.operators import pages as P
-from regwatch.operators.joins import left_join_nonnull
 
 # Column order of the federal and state rule tables.
 RULE_COLUMNS = [
@@ -172,7 +171,9 @@ def describe_violations(violations: DataFrame, lookup: DataFrame, columns: list[
     """
     cols = columns or [c for c in RULE_COLUMNS if c != "standard_paragraph"]
     keyed = violations if "standard_paragraph" in violations.columns else with_rule_key(violations)
-    return left_join_nonnull(keyed, lookup.select("standard_paragraph", *cols), ["standard_paragraph"])
+    # null keys need no special path here: with the lookup broadcast they stream through the
+    # hash join in place, and in a shuffle join their partition is split like any skewed one
+    return keyed.join(lookup.select("standard_paragraph", *cols), "standard_paragraph", "left")
 
 
 def unmatched_citation_keys(violation: DataFrame, lookup: DataFrame) -> DataFrame:
