@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regwatch.sources.state import write_version
 from regwatch.sources.snapshots import SHORT_HISTORY_FIRST_SHARD, select_latest_snapshots
 
 
@@ -37,7 +38,8 @@ def consolidation_counts(manifest: DataFrame, datasets: dict[str, DataFrame], ru
 
 def run_consolidation(spark: SparkSession, manifest: DataFrame, datasets: dict[str, DataFrame], run_date,
                       out_dir: str, short_history: bool = False) -> dict:
-    """Overwrite ``<out_dir>/<dataset>`` for each dataset with a snapshot; report the skipped.
+    """Write a new version of ``<out_dir>/<dataset>`` for each dataset with a snapshot (readers
+    take the latest committed version); report the skipped ones and the written folders.
 
     Only the list of chosen dataset names reaches the driver.
     """
@@ -47,7 +49,5 @@ def run_consolidation(spark: SparkSession, manifest: DataFrame, datasets: dict[s
         if name not in chosen:
             skipped.append(name)
             continue
-        path = f"{out_dir.rstrip('/')}/{name}"
-        consolidated_dataset(name, df, short_history).write.mode("overwrite").parquet(path)
-        written[name] = path
+        written[name] = write_version(consolidated_dataset(name, df, short_history), f"{out_dir.rstrip('/')}/{name}")
     return {"written": written, "skipped": skipped}

@@ -2,12 +2,14 @@
 state reports and advance the bookmark.
 
 Order matters for restarts: the bookmark is the last thing written, so a crash anywhere
-before it replays the whole run; every write before it is an overwrite or a keyed append,
-so the replay produces the same outputs.
+before it replays the whole run; every write before it is a new committed version of a table
+or a keyed append, so the replay produces the same outputs and deletes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from regwatch.operators.rules import RULE_COLUMNS, combine_rules, federal_rules_
 from regwatch.plans.consolidate import run_consolidation
 from regwatch.plans.reports import run_inspection_report, run_violation_report
 from regwatch.sources.csv_io import write_rules
-from regwatch.sources.state import read_table_or_none
+from regwatch.sources.state import current_version_path, read_current, read_table_or_none, write_version
 from regwatch.sources.tables import RECORD_DATASETS, Tables
 
 
@@ -27,23 +29,29 @@ def pages_fingerprint(pages: DataFrame) -> DataFrame:
 
 
 def refresh_rule_tables(spark: SparkSession, pages: DataFrame, out_dir: str) -> bool:
-    """Rebuild ``standards``, ``state_standards`` (eight columns, fixed order, CSV and Parquet)
-    and the rejected-page report when the pages changed since the last build."""
+    """Rebuild ``standards``, ``state_standards`` (eight columns, fixed order, CSV and Parquet),
+    the rejected-page report and the rule lookup when the pages changed since the last build.
+    Each is written as a new committed version; the fingerprint log is appended last."""
     base = out_dir.rstrip("/")
     current = pages_fingerprint(pages).first()
     stored = read_table_or_none(spark, f"{base}/rules_fingerprint")
-    if stored is not None and stored.first()["fingerprint"] == current["fingerprint"]:
-        return False
+    if stored is not None:
+        last = stored.orderBy(F.desc("built_at")).first()
+        if last is not None and last["fingerprint"] == current["fingerprint"]:
+            return False
     federal, rejects = federal_rules_ordered(pages)
-    federal.write.mode("overwrite").parquet(f"{base}/standards")
-    state_rules_ordered(pages).write.mode("overwrite").parquet(f"{base}/state_standards")
-    federal, state = spark.read.parquet(f"{base}/standards"), spark.read.parquet(f"{base}/state_standards")
-    write_rules(federal.orderBy("url", "pos"), f"{base}/standards_csv", RULE_COLUMNS)
-    write_rules(state.orderBy("url", "pos"), f"{base}/state_standards_csv", RULE_COLUMNS)
-    rejects.write.mode("overwrite").parquet(f"{base}/rejected_rule_pages")
-    combine_rules(state, federal).write.mode("overwrite").parquet(f"{base}/rule_lookup")
-    spark.createDataFrame([(current["fingerprint"], current["pages"])], "fingerprint string, pages long").write.mode(
-        "overwrite").parquet(f"{base}/rules_fingerprint")
+    federal = spark.read.parquet(write_version(federal, f"{base}/standards"))
+    state = spark.read.parquet(write_version(state_rules_ordered(pages), f"{base}/state_standards"))
+    write_version(federal.orderBy("url", "pos"), f"{base}/standards_csv",
+                  lambda d, p: write_rules(d, p, RULE_COLUMNS))
+    write_version(state.orderBy("url", "pos"), f"{base}/state_standards_csv",
+                  lambda d, p: write_rules(d, p, RULE_COLUMNS))
+    write_version(rejects, f"{base}/rejected_rule_pages")
+    write_version(combine_rules(state, federal), f"{base}/rule_lookup")
+    spark.createDataFrame(
+        [(current["fingerprint"], current["pages"], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        "fingerprint string, pages long, built_at timestamp",
+    ).write.mode("append").parquet(f"{base}/rules_fingerprint")
     return True
 
 
@@ -56,7 +64,7 @@ def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, run_date, stat
                                      f"{base}/consolidated")
     tables = {n: spark.read.parquet(p) for n, p in consolidated["written"].items()}
     rebuilt = refresh_rule_tables(spark, t.rule_pages, base)
-    lookup = spark.read.parquet(f"{base}/rule_lookup")
+    lookup = read_current(spark, f"{base}/rule_lookup")
     summary = []
     if {"inspection", "violation", "violation_gen_duty_std"} <= tables.keys():
         path = run_violation_report(tables["inspection"], tables["violation"], tables["violation_gen_duty_std"],
@@ -68,7 +76,7 @@ def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, run_date, stat
         summary.append(("location_history", result["addresses"]))
     for name, path in consolidated["written"].items():
         summary.append((f"consolidated:{name}", path))
-    summary.append(("rule_lookup" if rebuilt else "rule_lookup (unchanged)", f"{base}/rule_lookup"))
+    summary.append(("rule_lookup" if rebuilt else "rule_lookup (unchanged)", current_version_path(spark, f"{base}/rule_lookup")))
     counts = [
         spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(step).alias("step"),
                                                                          F.lit(p).alias("output"), "rows")

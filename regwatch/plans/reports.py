@@ -2,9 +2,9 @@
 
 ``state_violation_report``: in-scope violations with narrative, citation key and rule text.
 ``state_inspection_report``: in-scope inspections with violation counts and locations.
-``run_inspection_report``: the batch job that writes the report, the location history and
-the bookmark, in that order, so a crash before the bookmark replays the same batch and the
-keyed append leaves the history unchanged.
+``run_inspection_report``: the batch job that writes the report (as a new committed version
+of the table), the location history and the bookmark, in that order, so a crash before the
+bookmark replays the same batch and the keyed append leaves the history unchanged.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from regwatch.operators.scope import (
     DEFAULT_OPENED_AFTER, DEFAULT_STATE, attach_violation_counts, in_scope_ids, restrict_to_ids,
     scope_state_inspections,
 )
-from regwatch.sources.state import read_bookmark, write_bookmark
+from regwatch.session import scratch_path
+from regwatch.sources.state import read_bookmark, write_bookmark, write_version
 
 VIOLATION_REPORT_COLUMNS = ["activity_nr", "citation_id", "standard", "viol_type", "line_text", *RULE_COLUMNS]
 INSPECTION_REPORT_COLUMNS = [
@@ -70,12 +71,14 @@ def run_inspection_report(spark: SparkSession, inspection: DataFrame, violation:
     paths = {n: f"{out_dir.rstrip('/')}/{n}" for n in ("latest_inspections", "addresses", "bookmark")}
     before = read_bookmark(spark, paths["bookmark"]) if use_bookmark else None
     report = state_inspection_report(inspection, violation, gazetteer, state, opened_after, before)
-    report.write.mode("overwrite").parquet(paths["latest_inspections"] + "_staging")
-    written = spark.read.parquet(paths["latest_inspections"] + "_staging")
+    staging = f"{scratch_path(spark, 'inspection-report')}/rows"
+    report.write.mode("errorifexists").parquet(staging)
+    written = spark.read.parquet(staging)
     top_row = high_water_mark(written, before).first()
     if top_row["processed"] == 0:
         return {**paths, "bookmark_before": before, "bookmark_after": before, "processed": 0}
-    written.write.mode("overwrite").parquet(paths["latest_inspections"])
+    # the new report replaces the old one as a newer committed version of the table
+    paths["latest_inspections"] = write_version(written, paths["latest_inspections"])
     locations = written.where(F.col("latitude").isNotNull()).select(
         "activity_nr", "address", "latitude", "longitude", "geometry"
     )
@@ -86,7 +89,6 @@ def run_inspection_report(spark: SparkSession, inspection: DataFrame, violation:
 
 def run_violation_report(inspection: DataFrame, violation: DataFrame, gen_duty: DataFrame, lookup: DataFrame,
                          out_path: str, state: str = DEFAULT_STATE, opened_after=DEFAULT_OPENED_AFTER) -> str:
-    """Rebuild the violation report in full and overwrite ``out_path``."""
-    state_violation_report(inspection, violation, gen_duty, lookup, state, opened_after).write.mode(
-        "overwrite").parquet(out_path)
-    return out_path
+    """Rebuild the violation report in full as the newest version of the table at ``out_path``;
+    returns the version's folder."""
+    return write_version(state_violation_report(inspection, violation, gen_duty, lookup, state, opened_after), out_path)

@@ -1,9 +1,10 @@
 """Building blocks for exactly-once micro-batch sinks.
 
-Every streaming job here writes each micro-batch to its own ``batch_id=<n>`` folder with
-overwrite semantics. Spark replays a batch after a failure with the same id and the same
-input (the offsets are in the checkpoint), so a replay rewrites the same folder and nothing
-is lost or repeated. Results are read back as views over those folders.
+Every streaming job here writes each micro-batch to a fresh ``batch_id=<n>/attempt=<a>``
+folder and then appends a commit row (batch id, attempt) to the sink's ``_commits`` log.
+Spark replays a batch after a failure with the same id and the same input (the offsets are in
+the checkpoint); the replay writes a new attempt and commits it, and readers take the latest
+committed attempt of each batch, so nothing is lost, repeated or deleted.
 """
 
 from __future__ import annotations
@@ -11,24 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.sources.state import read_table_or_none
+from regwatch.sources.state import COMMITS, append_commit, new_version_id, read_table_or_none
 
 
-def batch_path(base: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/batch_id={batch_id}"
-
-
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(batch_path(base, batch_id))
+def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows as a new attempt of that batch and commit it."""
+    attempt = new_version_id("a")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{base.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+    append_commit(df.sparkSession, base, batch_id=int(batch_id), attempt=attempt)
 
 
 def read_batches(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
-    """All written batches (with a ``batch_id`` column), optionally only those below ``before``."""
-    df = read_table_or_none(spark, base)
-    if df is None:
+    """Rows of every committed batch (latest attempt each), with a ``batch_id`` column;
+    optionally only batches below ``before``."""
+    commits = read_table_or_none(spark, f"{base.rstrip('/')}/{COMMITS}")
+    if commits is None:
         return None
-    return df if before is None else df.where(F.col("batch_id") < before)
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
+    latest = commits.groupBy("batch_id").agg(F.max(F.struct("committed_at", "attempt"))["attempt"].alias("attempt"))
+    data = spark.read.parquet(base)
+    if before is not None:
+        data = data.where(F.col("batch_id") < before)
+    return data.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -18,7 +18,7 @@ from regwatch.operators.geocode import first_site_rows, match_addresses
 from regwatch.operators.scope import DEFAULT_OPENED_AFTER, DEFAULT_STATE, scope_state_inspections
 from regwatch.operators.versions import latest_inspection_versions
 from regwatch.streaming.batches import read_batches, run_available, write_batch
-from regwatch.sources.state import read_table_or_none
+from regwatch.sources.state import new_version_id
 
 
 def _out(base: str, name: str) -> str:
@@ -123,9 +123,10 @@ def start_inspection_upserts(inspections: DataFrame, out_dir: str, checkpoint: s
     among the stored row and the new rows; because that choice is associative, merging days
     one at a time, several at once, or replaying a day gives the same table.
 
-    The table is stored by ranges of activity_nr. A batch rewrites only the ranges it touches,
-    as a new version, and then writes a manifest (range -> version, last applied load day);
-    a replayed batch rewrites the same version from the same previous manifest.
+    The table is stored by ranges of activity_nr. A batch writes only the ranges it touches,
+    into a new version folder, and then commits a manifest (range -> version, last applied
+    load day); a replayed batch writes another version from the same previous manifest and
+    its commit supersedes the first. Old versions are never deleted.
     """
     table_dir = _out(out_dir, "table")
 
@@ -141,16 +142,17 @@ def start_inspection_upserts(inspections: DataFrame, out_dir: str, checkpoint: s
             ).join(touched, "id_range", "left_semi").drop("version")
             merged_input = stored.unionByName(rows)
         merged = latest_inspection_versions(merged_input).drop("versions")
-        merged.write.mode("overwrite").partitionBy("id_range").parquet(f"{table_dir}/version={batch_id}")
+        version = new_version_id(f"b{batch_id}_")
+        merged.write.mode("errorifexists").partitionBy("id_range").parquet(f"{table_dir}/version={version}")
         last_day = rows.agg(F.max(utc_day("load_dt"))).first()[0]
         if previous is not None:
             earlier = previous.agg(F.max("last_day")).first()[0]
             last_day = max(d for d in (last_day, earlier) if d is not None) if (last_day or earlier) else None
-        fresh = touched.select("id_range", F.lit(batch_id).cast("long").alias("version"))
+        fresh = touched.select("id_range", F.lit(version).alias("version"))
         manifest = fresh if previous is None else previous.select("id_range", "version").join(
             touched, "id_range", "left_anti").unionByName(fresh)
-        manifest.withColumn("last_day", F.lit(last_day).cast("date")).coalesce(1).write.mode("overwrite").parquet(
-            f"{_out(out_dir, 'manifest')}/batch_id={batch_id}")
+        write_batch(manifest.withColumn("last_day", F.lit(last_day).cast("date")).coalesce(1),
+                    _out(out_dir, "manifest"), batch_id)
 
     run_available(inspections.writeStream.foreachBatch(per_batch), checkpoint)
 

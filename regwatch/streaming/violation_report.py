@@ -7,7 +7,7 @@ micro-batch (1) stores its raw rows per source under its own batch folder, parti
 activity_nr range, then (2) rebuilds
 the report only for the activity_nr values the batch touched, from all rows stored so far,
 and stores those rows with the touched ids. The current report takes, for each id, the rows
-of the latest batch that touched it. Replaying a batch rewrites the same folders.
+of the latest batch that touched it. A replayed batch writes and commits new attempts that supersede the first.
 """
 
 from __future__ import annotations
@@ -54,11 +54,12 @@ def start_violation_report(streams: dict[str, DataFrame], lookup: DataFrame, out
         spark = batch.sparkSession
         for name, schema in schemas.items():
             rows = batch.where(F.col("source") == name).select(F.from_json("row", schema).alias("r")).select("r.*")
-            rows.withColumn("id_range", _id_range("activity_nr")).write.mode("overwrite").partitionBy(
-                "id_range").parquet(f"{base}/raw/{name}/batch_id={batch_id}")
+            write_batch(rows.withColumn("id_range", _id_range("activity_nr")), f"{base}/raw/{name}", batch_id,
+                        partition_by=["id_range"])
         touched = batch.where(F.col("activity_nr").isNotNull()).select("activity_nr").distinct()
         write_batch(touched, f"{base}/touched", batch_id)
-        touched = spark.read.parquet(f"{base}/touched/batch_id={batch_id}").withColumn("id_range", _id_range("activity_nr"))
+        touched = read_batches(spark, f"{base}/touched").where(F.col("batch_id") == batch_id).select(
+            "activity_nr", _id_range("activity_nr").alias("id_range"))
         tables = {n: stored(spark, n, batch_id, touched) for n in schemas}
         report = state_violation_report(tables["inspection"], tables["violation"], tables["violation_gen_duty_std"],
                                         lookup, state, opened_after)
