@@ -8,6 +8,7 @@ from regwatch.operators import pages as P
 from regwatch.operators.rules import RULE_COLUMNS, build_federal_rules, build_state_rules, combine_rules
 from regwatch.operators.rules import federal_rules_ordered, state_rules_ordered
 
+# made-up stored pages for the test
 INDEX = P.INDEX_URL
 FEDERAL_HTML = """<html><head><script>var s='</p>';</script></head><body>
 <ul class="bulleted-list-header node-header">

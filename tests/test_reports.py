@@ -17,6 +17,7 @@ INSPECTION_SCHEMA = ("activity_nr bigint, open_date date, site_address string, s
 
 @pytest.fixture(scope="module")
 def records(spark):
+    # made-up inspections, citations, narrative lines, rules and gazetteer rows for the test
     inspection = spark.createDataFrame([
         (1, D(2019, 1, 1), "1 Elm St", "Salem", "OR", "97301", "A", T),
         (2, D(2019, 1, 2), "2 Oak St", "Salem", "OR", "97301", "B", T),

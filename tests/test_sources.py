@@ -44,6 +44,7 @@ def test_snapshot_gaps(spark):
 
 
 def test_zipped_members_bind_by_header(spark):
+    # made-up archives and members for the test
     folder = tempfile.mkdtemp(prefix="zips-")
     with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w") as zf:
         zf.writestr("enf_x0.csv", 'id,name,when\n1,"Smith, ""J""",2020-01-02\n2,"two\nlines",\n')

@@ -10,6 +10,7 @@ D = dt.date(2020, 1, 1)
 
 
 def test_latest_inspection_versions_order(spark):
+    # made-up versions of two inspections for the test
     rows = [
         (1, T, D, None, "OR", "b", 1),
         (1, T, D, None, "OR", "a", 2),           # same load, smaller name wins
