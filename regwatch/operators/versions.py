@@ -1,8 +1,8 @@
 """Choosing one version per key from raw loads that repeat and supersede rows.
 
 Winners are chosen with ``min``/``max`` over a struct whose leading fields encode the ordering.
-That is a plain hash aggregate with a map-side partial step, so a key holding a large share of
-the rows is reduced on every partition before the shuffle instead of being sorted in one task.
+That is an aggregate with a map-side partial step, so a key holding a large share of the rows
+is reduced on every partition before the shuffle instead of being gathered into one task.
 """
 
 from __future__ import annotations
@@ -78,7 +78,6 @@ def latest_penalty_per_citation(events: DataFrame) -> DataFrame:
     First is the smallest hist_date, last the greatest; ties by greater load_dt, then greater
     hist_penalty (nulls lowest).
     """
-    cols = ["activity_nr", "citation_id", "pen_type", "hist_date", "hist_penalty", "load_dt"]
     distinct = (
         events.where(F.col("activity_nr").isNotNull() & F.col("citation_id").isNotNull())
         .dropDuplicates()
@@ -91,7 +90,6 @@ def latest_penalty_per_citation(events: DataFrame) -> DataFrame:
     )
     last_key = F.struct(F.col("hist_date"), F.col("load_dt"), F.col("hist_penalty").alias("p"),
                         F.col("pen_type").alias("t"))
-    del cols
     return distinct.groupBy("activity_nr", "citation_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min(first_key)["v"].alias("first_penalty"),

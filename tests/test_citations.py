@@ -1,8 +1,6 @@
 """Citation-code normalisation: golden cases in both modes, shapes and properties."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from regwatch.functions.citations import citation_kind, citation_shape, normalize_citation, state_key
 
 # (input, default key, legacy key)
@@ -69,4 +67,3 @@ def test_dotted_keys_pass_through(spark):
 def test_no_python_in_plan(golden):
     plan = golden.select(normalize_citation("s"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -119,8 +119,6 @@ def test_duplicates(site):
 
 
 def test_federal_rules_agree_with_headers_and_paragraphs(spark, sf001):
-    from pyspark.sql import functions as F
-
     from regwatch.sources.tables import Tables
 
     p = Tables(spark, sf001).rule_pages
@@ -135,4 +133,3 @@ def test_federal_rules_agree_with_headers_and_paragraphs(spark, sf001):
     got = sorted((r.url, r.standard_paragraph, r.paragraph_text, r.standard_title) for r in fed.collect())
     assert got == expected
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in P.rejected_rule_pages(p, links).collect())
-    assert F is not None

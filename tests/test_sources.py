@@ -1,7 +1,6 @@
 """Landed files: snapshot choice, short history, zipped and plain CSV, typed ingest, shards."""
 
 import datetime as dt
-import io
 import os
 import tempfile
 import zipfile
@@ -80,7 +79,6 @@ def test_union_by_name(spark):
     b = spark.createDataFrame([("x", 2)], "other string, id bigint")
     got = sorted(tuple(r) for r in union_by_name([a, b]).collect())
     assert got == [(1, "g", None), (2, None, "x")]
-    assert io is not None
 
 
 def test_read_saved_html_pages(spark):
@@ -93,7 +91,6 @@ def test_read_saved_html_pages(spark):
 
 
 def test_source_keys(spark):
-    from pyspark.sql import functions as F
     from regwatch.functions.dates import numbered_keys, snapshot_stamp, source_key
 
     df = spark.createDataFrame([("violation", D(2022, 1, 20))], "dataset string, snapshot_date date")
@@ -101,4 +98,3 @@ def test_source_keys(spark):
                     numbered_keys("division-%d.html", 1, 6).alias("urls")).first()
     assert row.k == "enf_violation_20220119.csv.zip"
     assert row.urls == [f"division-{n}.html" for n in range(1, 7)]
-    assert F is not None
