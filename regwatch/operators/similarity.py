@@ -36,8 +36,9 @@ def shingle_hashes(text) -> F.Column:
 
 
 def near_copy_groups(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """(keys..., group key columns prefixed ``group_``, group_size) for texts in groups of two
-    or more near copies; the group is named by its smallest key.
+    """(keys..., group key columns prefixed ``group_``, group_size, similarity) for texts in
+    groups of two or more near copies; the group is named by its smallest key and
+    ``similarity`` estimates each text's shingle Jaccard similarity to that named text.
 
     Shingle hashes are exploded to rows and each MinHash value is a plain ``min`` aggregate of
     a seeded hash, so signatures come from one codegen'd partial aggregation.
@@ -52,8 +53,16 @@ def near_copy_groups(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     comps = connected_components(sig.select("node"), edges).where(F.col("size") >= 2)
     members = texts.select(*keys, node.alias("node")).join(comps, "node")
     names = members.groupBy("component").agg(F.min(F.struct(*keys)).alias("_g"))
-    return members.join(names, "component").select(
-        *keys, *[F.col("_g")[k].alias(f"group_{k}") for k in keys], F.col("size").alias("group_size")
+    named = members.join(names, "component").withColumn(
+        "_rep", F.xxhash64(*[F.col("_g")[k] for k in keys]))
+    # estimated Jaccard similarity to the group's named member: the share of equal MinHash
+    # values (one comparison per member, never per pair of members)
+    rep = sig.select(F.col("node").alias("_rep"), *[F.col(f"m{s}").alias(f"r{s}") for s in range(num)])
+    mine = sig.select("node", *[f"m{s}" for s in range(num)])
+    agree = sum((F.col(f"m{s}") == F.col(f"r{s}")).cast("int") for s in range(num)) / F.lit(float(num))
+    return named.join(mine, "node").join(rep, "_rep").select(
+        *keys, *[F.col("_g")[k].alias(f"group_{k}") for k in keys], F.col("size").alias("group_size"),
+        agree.alias("similarity"),
     )
 
 

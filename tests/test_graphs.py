@@ -81,5 +81,7 @@ def test_near_copies_grouped_and_distinct_texts_not(spark):
              "loading dock during the night shift changeover at the plant")
     texts = [(1, base), (2, base.replace("cooler", "freezer")), (3, base.upper()), (4, other), (5, "short")]
     df = spark.createDataFrame(texts, "id bigint, text string")
-    got = {r.id: (r.group_id, r.group_size) for r in near_copy_groups(df, ["id"], "text").collect()}
-    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
+    rows = near_copy_groups(df, ["id"], "text").collect()
+    assert {r.id: (r.group_id, r.group_size) for r in rows} == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
+    sim = {r.id: r.similarity for r in rows}
+    assert sim[1] == 1.0 and sim[3] == 1.0 and 0.5 <= sim[2] < 1.0
