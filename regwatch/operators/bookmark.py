@@ -22,24 +22,33 @@ def high_water_mark(rows: DataFrame, bookmark: int | None, key: str = "activity_
     )
 
 
-def strict_prefix_max(rows: DataFrame, order: str, value: str, bucket_micros: int = 3_600_000_000) -> DataFrame:
+def strict_prefix_max(rows: DataFrame, order: str, value: str, minute_micros: int = 60_000_000,
+                      hour_micros: int = 3_600_000_000) -> DataFrame:
     """For each distinct ``order`` instant t: the largest ``value`` among rows with order < t.
 
-    Distributed in two levels: rows are first reduced to one row per distinct instant
-    (partial aggregate, so a hot instant costs nothing), instants are bucketed by hour, a
-    running maximum over the small per-hour table gives the carry-in of earlier hours, and a
-    window partitioned by hour finishes the scan inside each hour.
+    Distributed in three levels: rows are first reduced to one row per distinct instant
+    (partial aggregate, so a hot instant costs nothing), then to one row per minute and per
+    hour. A running maximum over the small per-hour table gives each hour's carry-in, a window
+    partitioned by hour over its minutes gives each minute's, and a window partitioned by
+    minute finishes the scan over that minute's instants. No window holds more than one hour
+    of minutes or one minute of distinct instants, except the per-hour table itself.
     """
+    micros = F.unix_micros(order)
     per_instant = rows.groupBy(order).agg(F.max(value).alias("_v")).withColumn(
-        "_bucket", F.floor(F.unix_micros(order) / F.lit(bucket_micros))
-    )
-    per_bucket = per_instant.groupBy("_bucket").agg(F.max("_v").alias("_bv"))
+        "_minute", F.floor(micros / F.lit(minute_micros)))
+    per_minute = per_instant.groupBy("_minute").agg(F.max("_v").alias("_mv")).withColumn(
+        "_hour", F.floor(F.col("_minute") * F.lit(minute_micros) / F.lit(hour_micros)))
+    per_hour = per_minute.groupBy("_hour").agg(F.max("_mv").alias("_hv"))
     # one row per hour with data: small, so a single ordered window over it is cheap
-    carry = per_bucket.select(
-        "_bucket", F.max("_bv").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
-    )
-    within = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return per_instant.withColumn("_in", F.max("_v").over(within)).join(carry, "_bucket").select(
+    hour_carry = per_hour.select(
+        "_hour", F.max("_hv").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_hc"))
+    minute_carry = per_minute.select(
+        "_minute", "_hour",
+        F.max("_mv").over(Window.partitionBy("_hour").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_mc"),
+    ).join(hour_carry, "_hour").select("_minute", F.greatest("_mc", "_hc").alias("_carry"))
+    within = Window.partitionBy("_minute").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return per_instant.withColumn("_in", F.max("_v").over(within)).join(minute_carry, "_minute").select(
         order, F.greatest("_in", "_carry").alias("prefix_max")
     )
 
