@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import exact_dedup, toxicity
+from regwatch.llm import exact_dedup, jaccard_join, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for every document, the one that stays of all with the same text."""
     return exact_dedup.find_copies(table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least three quarters of their word 5-grams."""
+    return jaccard_join.near_copies(table(spark, data_dir, "documents"))
