@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import exact_dedup, jaccard_join, toxicity
+from regwatch.llm import exact_dedup, jaccard_join, language, repetition, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +33,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least three quarters of their word 5-grams."""
     return jaccard_join.near_copies(table(spark, data_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count words, symbols and repeats of every document and decide whether it is fit to keep."""
+    return repetition.quality(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from the texts and languages of three quarters of them."""
+    documents = table(spark, data_dir, "documents")
+    model = language.train(documents.where(document_hash(4) != 2))
+    return language.identify(documents, model).select(
+        "doc_id", (document_hash(4) == 2).alias("held_out"), "lang_pred", "score", "spans")
