@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import exact_dedup, jaccard_join, language, repetition, toxicity
+from regwatch.llm import bpe, exact_dedup, jaccard_join, language, packing, repetition, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +48,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(documents.where(document_hash(4) != 2))
     return language.identify(documents, model).select(
         "doc_id", (document_hash(4) == 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents with the multilingual ranks and decode them again, as digests."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.encode(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_multi_50k.tiktoken", with_ids=False)
