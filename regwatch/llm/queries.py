@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import bpe, exact_dedup, jaccard_join, language, packing, repetition, toxicity
+from regwatch.llm import (bpe, exact_dedup, jaccard_join, language, language_model, packing, repetition,
+                          toxicity)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,10 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Encode all documents with the multilingual ranks and decode them again, as digests."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return bpe.encode(table(spark, data_dir, "documents"), f"{folder}/byte_bpe_multi_50k.tiktoken", with_ids=False)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model of four fifths of them."""
+    documents = table(spark, data_dir, "documents")
+    return language_model.score(documents, documents.where(document_hash(5) != 1)).select(
+        "doc_id", (document_hash(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
