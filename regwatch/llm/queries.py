@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regwatch.llm import (bpe, exact_dedup, jaccard_join, language, language_model, packing, repetition,
                           toxicity)
+from regwatch.llm import personal_data as pii
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +69,11 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents")
     return language_model.score(documents, documents.where(document_hash(5) != 1)).select(
         "doc_id", (document_hash(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers, and what stands behind their labels."""
+    found = pii.find_spans(table(spark, data_dir, "documents"))
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.FORMS]
+    spelled, spans = pii.spelled, pii.all_spans
+    return found.select("doc_id", *counts, F.sha2(spelled(spans(False)), 256).alias("base_sha256"), spelled(spans(True)).alias("spans"))
