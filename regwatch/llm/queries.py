@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import (bpe, exact_dedup, jaccard_join, language, language_model, packing, repetition,
-                          toxicity)
+from regwatch.llm import (bpe, exact_dedup, jaccard_join, language, language_model, licenses, packing,
+                          repetition, toxicity)
 from regwatch.llm import personal_data as pii
 
 
@@ -77,3 +77,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.FORMS]
     spelled, spans = pii.spelled, pii.all_spans
     return found.select("doc_id", *counts, F.sha2(spelled(spans(False)), 256).alias("base_sha256"), spelled(spans(True)).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence notices in every document."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"))
