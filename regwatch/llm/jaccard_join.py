@@ -32,6 +32,8 @@ COUNTERS = 1 << 20
 LEVEL_BITS = 58
 #: A frequent n-gram's texts are compared in so many groups at first.
 LANES = 64
+#: Up to so many pairs of ids are sent to all tasks to pick out their texts; more are joined by a shuffle.
+SENT_PAIRS = 100_000
 
 
 def count_ngrams(documents: DataFrame, words: int, path: str) -> tuple[np.ndarray, DataFrame]:
@@ -91,12 +93,19 @@ def rarest_ngrams(documents: DataFrame, levels, words: int, percent: int) -> Dat
         emit, "doc_id long, ngram long, size_place long")
 
 
-def may_link(percent: int, a: str, b: str):
-    """False if two sets that first meet at these ``size_place`` cannot be similar enough."""
-    size = [F.shiftright(c, 32) for c in (a, b)]
-    rest = [s - F.col(c).bitwiseAND(0xFFFFFFFF) for s, c in zip(size, (a, b))]
-    return (F.least(*rest) * (100 + percent) >= percent * (size[0] + size[1])) & (
-        100 * F.least(*size) >= percent * F.greatest(*size))
+def candidates(meetings: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share enough of their rarest n-grams, given a row (doc_id, size_place,
+    other, other_place) for each n-gram that two texts share.
+
+    All but a set's rarest n-grams number ceil(percent * size / 100) - 1. What two sets share beyond
+    the n-grams they meet in is at most that, for the larger of the two.
+    """
+    size, other = F.shiftright("size_place", 32), F.shiftright("other_place", 32)
+    low, high = F.least(size, other), F.greatest(size, other)
+    pairs = meetings.where(100 * low >= percent * high).groupBy(
+        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"), low.alias("low"), high.alias("high"))
+    most = F.col("met") + F.ceil(percent * F.col("high") / 100) - 1
+    return pairs.agg(F.count(F.lit(1)).alias("met")).where(most * (100 + percent) >= percent * (F.col("low") + F.col("high"))).select("a", "b")
 
 
 class PrefixTree:
@@ -138,40 +147,28 @@ def linked(documents: DataFrame, pairs: DataFrame, levels, words: int, percent:
     pairs.write.parquet(f"{path}/pairs")
     pairs = documents.sparkSession.read.parquet(f"{path}/pairs")
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_blocks(batches):
-            sets = [in_order(s, levels.value)[::-1].tobytes() for s in shingle_sets(data, offsets, words)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ngrams": pa.array(sets, pa.binary())})
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").mapInArrow(
-        sets_of, "doc_id long, ngrams binary").write.parquet(f"{path}/sets")
-    sets = documents.sparkSession.read.parquet(f"{path}/sets")
+    members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    if pairs.count() <= SENT_PAIRS:
+        members = F.broadcast(members)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
+    both = texts.groupBy("a", "b").agg(F.max(F.when(F.col("doc_id") == F.col("a"), F.col("text"))).alias("mine"),
+                                       F.max(F.when(F.col("doc_id") == F.col("b"), F.col("text"))).alias("other"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = batch.column("a").to_numpy(), batch.column("b").to_numpy()
-            mine, other = batch.column("mine"), batch.column("other")
-            order = np.argsort(a, kind="stable")
+        for rows, data, offsets in text_blocks(batches, "other"):
+            a, b = rows.column("a").to_numpy(), rows.column("b").to_numpy()
+            sets = [in_order(s, levels.value)[::-1] for s in shingle_sets(data, offsets, words)]
             keep = []
-            for rows in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
-                if len(rows):
-                    tree = PrefixTree([np.frombuffer(other[int(i)].as_buffer(), np.int64) for i in rows])
-                    probe = np.frombuffer(mine[int(rows[0])].as_buffer(), np.int64)
-                    keep += [rows[i] for i in tree.similar(probe, percent)]
-            keep = np.array(keep, np.int64)
+            for same in np.split(np.arange(len(a)), np.flatnonzero(np.diff(a)) + 1):
+                _, data, offsets = next(text_blocks(iter([rows.slice(same[0], 1)]), "mine"))
+                probe = in_order(shingle_sets(data, offsets, words)[0], levels.value)[::-1]
+                keep += [same[i] for i in PrefixTree([sets[i] for i in same]).similar(probe, percent)]
             yield pa.record_batch({"a": a[keep], "b": b[keep]})
 
-    joined = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("ngrams").alias("other")), "b").join(
-        sets.select(F.col("doc_id").alias("a"), F.col("ngrams").alias("mine")), "a")
-    joined.select("a", "b", "mine", "other").mapInArrow(compare, "a long, b long").write.parquet(f"{path}/links")
+    both.mapInArrow(compare, "a long, b long").write.parquet(f"{path}/links")
     return documents.sparkSession.read.parquet(f"{path}/links")
 
 
-def ordered_pair(a: str, b: str) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
 def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row.
 
@@ -197,10 +194,9 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
     met = spark.read.parquet(f"{path}/met")
 
     near = met.where("before is not null").select(
-        "doc_id", "size_place", F.explode(F.array("before", "first")).alias("other")).where(
-        F.col("doc_id") != F.col("other.doc_id")).where(may_link(percent, "size_place", "other.size_place"))
-    links = linked(documents, near.select(*ordered_pair("doc_id", "other.doc_id")).distinct(), levels, words, percent,
-                   f"{path}/neighbours")
+        "doc_id", "size_place", F.explode(F.array_distinct(F.array("before", "first"))).alias("near")).select(
+        "doc_id", "size_place", F.col("near.doc_id").alias("other"), F.col("near.size_place").alias("other_place"))
+    links = linked(documents, candidates(near.where("doc_id != other"), percent), levels, words, percent, f"{path}/neighbours")
     met = met.select("doc_id", "ngram", "size_place")
 
     for step in ("members", "rest"):
@@ -223,8 +219,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
             both = small.join(own.select("ngram", F.col("doc_id").alias("other"), F.col("size_place").alias("other_place"),
                                          F.col("component").alias("other_component")), "ngram")
             both = both.where("component != other_component and (other_component = top or doc_id < other)")
-        pairs = both.where(may_link(percent, "size_place", "other_place")).select(*ordered_pair("doc_id", "other")).distinct()
-        links = links.unionByName(linked(documents, pairs, levels, words, percent, f"{path}/{step}"))
+        links = links.unionByName(linked(documents, candidates(both, percent), levels, words, percent, f"{path}/{step}"))
 
     return sizes.join(components(links), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
