@@ -110,7 +110,8 @@ def text_scores(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel, tab
     keys = feature_keys(data, offsets, model.size)
     weights = table[(keys & np.uint64(0xFFFFFFFF)).astype(np.int64)]
     total = np.bincount((keys >> np.uint64(32)).astype(np.int64), weights, len(offsets) - 1) + model.bias
-    return 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-total))
 
 
 def weight_table(model: ToxicityModel) -> np.ndarray:
