@@ -32,7 +32,7 @@ COUNTERS = 1 << 20
 LEVEL_BITS = 58
 #: A frequent n-gram's texts are compared in so many groups at first.
 LANES = 64
-#: Up to so many pairs of ids are sent to all tasks to pick out their texts; more are joined by a shuffle.
+#: The ids of up to so many pairs are sent to all tasks to pick out their texts; more are joined by a shuffle.
 SENT_PAIRS = 100_000
 
 
@@ -64,12 +64,12 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """0 for places as full as chance makes them, more for each doubling beyond that."""
     usual = counts.mean()
     margin = 6 * np.sqrt(usual) + 10
-    return np.where(counts > usual + margin, 1 + np.log2(np.maximum(1, (counts - usual) / margin)), 0).astype(np.uint64)
+    return np.where(counts > usual + margin, 1 + np.log2(np.maximum(1, (counts - usual) / margin)), 0).astype(np.uint8)
 
 
 def in_order(ngrams: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The n-grams as numbers that sort by frequency level, rare ones first."""
-    level = levels[(ngrams & np.uint64(COUNTERS - 1)).astype(np.int64)]
+    level = levels[(ngrams & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
     return np.sort((level << np.uint64(LEVEL_BITS)) | (ngrams >> np.uint64(64 - LEVEL_BITS))).view(np.int64)
 
 
@@ -148,9 +148,10 @@ def linked(documents: DataFrame, pairs: DataFrame, levels, words: int, percent:
     pairs = documents.sparkSession.read.parquet(f"{path}/pairs")
 
     members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    wanted = members.select("doc_id").distinct()
     if pairs.count() <= SENT_PAIRS:
-        members = F.broadcast(members)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
+        wanted = F.broadcast(wanted)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi").join(members, "doc_id")
     both = texts.groupBy("a", "b").agg(F.max(F.when(F.col("doc_id") == F.col("a"), F.col("text"))).alias("mine"),
                                        F.max(F.when(F.col("doc_id") == F.col("b"), F.col("text"))).alias("other"))
 
@@ -227,7 +228,8 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
 
 def components(links: DataFrame) -> DataFrame:
     """(doc_id, component) of the texts that have a link."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("key"))
+    # a text and all that link to it meet in one key, so a round carries a label two links far
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("key"))
     return connected_components(ends.select("node").distinct(), ends).select(F.col("node").alias("doc_id"), "component")
 
 
