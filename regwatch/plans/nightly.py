@@ -65,15 +65,18 @@ def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, run_date, stat
     tables = {n: spark.read.parquet(p) for n, p in consolidated["written"].items()}
     rebuilt = refresh_rule_tables(spark, t.rule_pages, base)
     lookup = read_current(spark, f"{base}/rule_lookup")
-    summary = []
+    summary, nothing_new = [], []
     if {"inspection", "violation", "violation_gen_duty_std"} <= tables.keys():
         path = run_violation_report(tables["inspection"], tables["violation"], tables["violation_gen_duty_std"],
                                     lookup, f"{base}/latest_violations", state, opened_after)
         summary.append(("violation_report", path))
         result = run_inspection_report(spark, tables["inspection"], tables["violation"], t.gazetteer,
                                        base, state, opened_after)
-        summary.append(("inspection_report", result["latest_inspections"]))
-        summary.append(("location_history", result["addresses"]))
+        if result["processed"]:
+            summary.append(("inspection_report", result["latest_inspections"]))
+            summary.append(("location_history", result["addresses"]))
+        else:  # the last run's tables stay as they are
+            nothing_new.append(("inspection_report", "", 0))
     for name, path in consolidated["written"].items():
         summary.append((f"consolidated:{name}", path))
     summary.append(("rule_lookup" if rebuilt else "rule_lookup (unchanged)", current_version_path(spark, f"{base}/rule_lookup")))
@@ -82,7 +85,7 @@ def run_nightly(spark: SparkSession, data_dir: str, out_dir: str, run_date, stat
                                                                          F.lit(p).alias("output"), "rows")
         for step, p in summary
     ]
-    skipped = [(f"skipped:{n}", "", 0) for n in consolidated["skipped"]]
+    skipped = nothing_new + [(f"skipped:{n}", "", 0) for n in consolidated["skipped"]]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

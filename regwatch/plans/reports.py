@@ -55,8 +55,9 @@ def state_inspection_report(inspection: DataFrame, violation: DataFrame, gazette
     )
     # geocode only the inspections of this report: the gazetteer join sees their ids alone
     located = geocode_inspections(inspection.join(scoped.select("activity_nr"), "activity_nr", "left_semi"), gazetteer)
-    return counted.join(located.select("activity_nr", "address", "latitude", "longitude", "geometry"),
-                        "activity_nr", "left").select(*INSPECTION_REPORT_COLUMNS)
+    # an address that found no point is no location: all four columns stay null
+    points = located.where(F.col("latitude").isNotNull()).select("activity_nr", "address", "latitude", "longitude", "geometry")
+    return counted.join(points, "activity_nr", "left").select(*INSPECTION_REPORT_COLUMNS)
 
 
 def run_inspection_report(spark: SparkSession, inspection: DataFrame, violation: DataFrame, gazetteer: DataFrame,
