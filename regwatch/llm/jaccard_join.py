@@ -15,6 +15,7 @@ between all texts of different components. No link between components is lost by
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regwatch.llm.arrays import per_task, shingle_sets, sum_vectors, text_blocks, vector_blocks
-from regwatch.operators.clusters import connected_components
 from regwatch.session import scratch_path
 
 #: Places of the count table. More tell frequent n-grams apart in a larger corpus.
@@ -199,9 +199,10 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
         "doc_id", "size_place", F.col("near.doc_id").alias("other"), F.col("near.size_place").alias("other_place"))
     links = linked(documents, candidates(near.where("doc_id != other"), percent), levels, words, percent, f"{path}/neighbours")
     met = met.select("doc_id", "ngram", "size_place")
+    groups = components(links, f"{path}/neighbours/components")
 
     for step in ("members", "rest"):
-        own = met.join(components(links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        own = met.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         several = own.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         own = own.join(several.select("ngram"), "ngram")
         own.write.parquet(f"{path}/{step}-open")
@@ -220,17 +221,43 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
             both = small.join(own.select("ngram", F.col("doc_id").alias("other"), F.col("size_place").alias("other_place"),
                                          F.col("component").alias("other_component")), "ngram")
             both = both.where("component != other_component and (other_component = top or doc_id < other)")
-        links = links.unionByName(linked(documents, candidates(both, percent), levels, words, percent, f"{path}/{step}"))
+        links = linked(documents, candidates(both, percent), levels, words, percent, f"{path}/{step}")
+        groups = components(groups.toDF("a", "b").unionByName(links), f"{path}/{step}/components")
 
-    return sizes.join(components(links), "doc_id", "left").select(
+    return sizes.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(doc_id, component) of the texts that have a link."""
-    # a text and all that link to it meet in one key, so a round carries a label two links far
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("key"))
-    return connected_components(ends.select("node").distinct(), ends).select(F.col("node").alias("doc_id"), "component")
+def components(links: DataFrame, path: str) -> DataFrame:
+    """(doc_id, component) of the texts that are linked to one with a smaller id.
+
+    Links run from larger to smaller ids. By turns, all that link to a text are linked to the
+    smallest id next to it, and all that a text links to are linked to the smallest of them, until
+    every component is a star around its smallest id. What a turn changes is stored before it is
+    joined, so Spark knows its size and can split the links of a text that very many link to.
+    """
+    spark = links.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    for turn in itertools.count():
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
+                                              F.struct(F.col("b").alias("node"), F.col("a").alias("near")))).alias("end")).select("end.*")
+        smaller = F.count_if(F.col("near") < F.col("node"))
+        between = stored(ends.groupBy("node").agg(F.min("near").alias("least"), smaller.alias("smaller"), F.count(F.lit(1)).alias("all"))
+                         .where("smaller > 1 or smaller = 1 and all > 1").select("node", "least"), f"{turn}-between")
+        if between.isEmpty():
+            return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
+        links = stored(links.join(between, F.col("b") == F.col("node"), "left").select(
+            "a", F.coalesce("least", "b").alias("b")).distinct(), f"{turn}-outer")
+        several = stored(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("node", "least"), f"{turn}-several")
+        links = stored(links.join(several, F.col("a") == F.col("node"), "left").select(
+            F.when(F.col("b") > F.col("least"), F.col("b")).otherwise(F.col("a")).alias("a"),
+            F.coalesce("least", "b").alias("b")).distinct(), f"{turn}-inner")
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:

@@ -59,6 +59,18 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows)
 
 
+def test_components_of_chains_stars_and_random_links(spark, tmp_path):
+    rng = random.Random(5)
+    pairs = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(239, i) for i in range(200, 239)]
+    pairs += [(rng.randrange(300, 400), rng.randrange(400, 450)) for _ in range(70)]
+    label = {i: i for pair in pairs for i in pair}
+    for _ in label:
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    found = jaccard_join.components(spark.createDataFrame(pairs, "a long, b long"), str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.component) for r in found) == sorted((i, c) for i, c in label.items() if i != c)
+
+
 def test_prefix_tree_finds_what_comparing_finds():
     rng = np.random.default_rng(0)
     sets = [np.sort(rng.choice(40, rng.integers(1, 35), replace=False))[::-1] for _ in range(200)]
