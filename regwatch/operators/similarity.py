@@ -1,11 +1,11 @@
 """Near-copy narratives (reused boilerplate) by MinHash signatures and banding.
 
-Each narrative becomes a set of word shingles; ``NUM_HASHES`` MinHash values are computed
-with native array expressions; the signature is cut into bands and every band value becomes a
-key node. Narratives sharing a band key are linked through that node (never pairwise), and
-near-copy groups are the connected components. With 4 bands of 5 rows, two narratives with
-shingle Jaccard similarity 0.8 share a band with probability about 0.75, at 0.9 about 0.98,
-and at 0.5 about 0.12.
+Each narrative becomes a set of word shingles and a signature of MinHash values, cut into bands.
+Texts that agree in a band are compared with the smallest of them only, never pairwise, and join
+its group if their signatures agree in at least ``THRESHOLD`` of all values. Groups are not chained:
+every member is similar to the text that names its group. With 8 bands of 5 values, two narratives
+with shingle Jaccard similarity 0.8 share a band with probability about 0.96, at 0.9 above 0.99,
+and at 0.5 about 0.22.
 """
 
 from __future__ import annotations
@@ -13,60 +13,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regwatch.operators.clusters import connected_components
-
 SHINGLE_WORDS = 3
-BANDS = 4
+BANDS = 8
 ROWS_PER_BAND = 5
+#: Least estimated similarity of a text to the one that names its group.
+THRESHOLD = 0.7
+#: A group's members are joined to it in so many parts, as one group can hold much of the table.
+LANES = 16
 
 
 def shingle_hashes(text) -> F.Column:
-    """Distinct hashes of the word k-shingles of a case-folded, space-normalised text.
+    """Distinct hashes of the word k-shingles of a case-folded, space-normalised text; a text of
+    fewer words has one hash for all of them, a text without words none.
 
     Shingles are built by zipping the word array with its shifted copies, so each lambda
     sees only its own elements and the word split runs once per shift, not once per word.
     """
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    folded = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    words = F.split(folded, " ")
     grams = words
     for k in range(1, SHINGLE_WORDS):
         shifted = F.slice(words, k + 1, 1_000_000_000)
         grams = F.zip_with(grams, shifted, lambda a, b: F.concat(a, F.lit(" "), b))
     grams = F.filter(grams, lambda g: g.isNotNull())
+    grams = F.when(F.size(words) >= SHINGLE_WORDS, grams).when(folded != "", F.array(folded))
     return F.array_distinct(F.transform(grams, lambda g: F.xxhash64(g)))
 
 
+def _join_groups(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``members`` with the columns of their group, of which ``groups`` has one row each."""
+    lane = F.pmod(F.xxhash64("member"), F.lit(LANES))
+    spread = groups.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LANES - 1).cast("long"))))
+    return members.withColumn("lane", lane).join(spread, [key, "lane"]).drop("lane")
+
+
 def near_copy_groups(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """(keys..., group key columns prefixed ``group_``, group_size, similarity) for texts in
-    groups of two or more near copies; the group is named by its smallest key and
-    ``similarity`` estimates each text's shingle Jaccard similarity to that named text.
+    groups of two or more near copies; ``keys`` identify a text.
 
-    Shingle hashes are exploded to rows and each MinHash value is a plain ``min`` aggregate of
-    a seeded hash, so signatures come from one codegen'd partial aggregation.
+    A text belongs to the smallest key that it is similar enough to, by the estimate
+    ``similarity``. ``group_size`` counts those texts and the one that names the group, which may
+    itself belong to a group with a still smaller key.
     """
-    node = F.xxhash64(*[F.col(k) for k in keys])
-    shingles = texts.select(node.alias("node"), F.explode(shingle_hashes(F.col(text))).alias("h"))
+    shingles = texts.select(F.struct(*keys).alias("member"), F.explode(shingle_hashes(F.col(text))).alias("h"))
     num = BANDS * ROWS_PER_BAND
-    sig = shingles.groupBy("node").agg(*[F.min(F.hash("h", F.lit(s))).alias(f"m{s}") for s in range(num)])
-    bands = [F.concat_ws(":", F.lit(b), F.xxhash64(*[F.col(f"m{b * ROWS_PER_BAND + r}") for r in range(ROWS_PER_BAND)])
-                         .cast("string")) for b in range(BANDS)]
-    edges = sig.select("node", F.explode(F.array(*bands)).alias("key"))
-    comps = connected_components(sig.select("node"), edges).where(F.col("size") >= 2)
-    members = texts.select(*keys, node.alias("node")).join(comps, "node")
-    names = members.groupBy("component").agg(F.min(F.struct(*keys)).alias("_g"))
-    named = members.join(names, "component").withColumn(
-        "_rep", F.xxhash64(*[F.col("_g")[k] for k in keys]))
-    # estimated Jaccard similarity to the group's named member: the share of equal MinHash
-    # values (one comparison per member, never per pair of members)
-    rep = sig.select(F.col("node").alias("_rep"), *[F.col(f"m{s}").alias(f"r{s}") for s in range(num)])
-    mine = sig.select("node", *[f"m{s}" for s in range(num)])
-    agree = sum((F.col(f"m{s}") == F.col(f"r{s}")).cast("int") for s in range(num)) / F.lit(float(num))
-    return named.join(mine, "node").join(rep, "_rep").select(
-        *keys, *[F.col("_g")[k].alias(f"group_{k}") for k in keys], F.col("size").alias("group_size"),
-        agree.alias("similarity"),
-    )
+    signed = shingles.groupBy("member").agg(*[F.min(F.hash("h", F.lit(s))).alias(f"m{s}") for s in range(num)]).select(
+        "member", F.array(*[f"m{s}" for s in range(num)]).alias("signature"))
+    banded = signed.select("member", "signature", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("signature", b * ROWS_PER_BAND + 1, ROWS_PER_BAND)) for b in range(BANDS)])).alias("band"))
+    named = banded.groupBy("band").agg(F.min(F.struct("member", "signature")).alias("first"), F.count(F.lit(1)).alias("n"))
+    agree = F.size(F.filter(F.zip_with("signature", "first.signature", lambda a, b: a == b), lambda same: same)) / num
+    chosen = _join_groups(banded, named.where("n > 1").drop("n"), "band").select(
+        "member", F.col("first.member").alias("name"), agree.alias("similarity")).where(F.col("similarity") >= THRESHOLD).groupBy(
+        "member").agg(F.min(F.struct("name", "similarity")).alias("best")).select("member", "best.*")
+    sizes = chosen.where("member != name").groupBy("name").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    return _join_groups(chosen, sizes, "name").select(
+        "member.*", *[F.col("name")[k].alias(f"group_{k}") for k in keys], "group_size", "similarity")
 
 
 def similar_narratives(narratives: DataFrame) -> DataFrame:
     """Citation narratives that are near copies of at least one other narrative."""
     return near_copy_groups(narratives, ["activity_nr", "citation_id"], "line_text")
-

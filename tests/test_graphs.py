@@ -85,3 +85,24 @@ def test_near_copies_grouped_and_distinct_texts_not(spark):
     assert {r.id: (r.group_id, r.group_size) for r in rows} == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
     sim = {r.id: r.similarity for r in rows}
     assert sim[1] == 1.0 and sim[3] == 1.0 and 0.5 <= sim[2] < 1.0
+
+
+def test_short_exact_copies_are_found_and_blank_texts_not(spark):
+    texts = [(1, "Guard missing"), (2, "guard  missing."), (3, "No guard"), (4, ""), (5, ""), (6, None), (7, None)]
+    rows = near_copy_groups(spark.createDataFrame(texts, "id bigint, text string"), ["id"], "text").collect()
+    assert {r.id: (r.group_id, r.group_size, r.similarity) for r in rows} == {1: (1, 2, 1.0), 2: (1, 2, 1.0)}
+
+
+def test_chains_of_near_copies_are_not_one_group(spark):
+    # each text differs from the one before in two more words, so the ends have little in common
+    words, texts = [f"w{i}" for i in range(60)], []
+    for step in range(12):
+        texts.append((step, " ".join(words)))
+        words[5 * step % 60] = f"x{step}"
+        words[(5 * step + 30) % 60] = f"y{step}"
+    sets = {i: {tuple(t.split()[k:k + 3]) for k in range(58)} for i, t in texts}
+    rows = near_copy_groups(spark.createDataFrame(texts, "id bigint, text string"), ["id"], "text").collect()
+    assert len({r.group_id for r in rows}) > 1
+    for r in rows:
+        a, b = sets[r.id], sets[r.group_id]
+        assert len(a & b) / len(a | b) > 0.5
