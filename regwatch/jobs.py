@@ -80,13 +80,13 @@ def citation_code_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_citation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citation keys with no rule in the combined lookup, with their frequency."""
     t = Tables(spark, data_dir)
-    return rules.unmatched_citation_keys(t.violation, rules.rule_lookup_for_joins(t.rule_pages))
+    return rules.unmatched_citation_keys(t.violation, rules.combined_rule_lookup(t.rule_pages))
 
 
 def rule_match_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of violations the rule lookup describes, per year and code kind."""
     t = Tables(spark, data_dir)
-    return rules.rule_match_rate_by_year(t.violation, rules.rule_lookup_for_joins(t.rule_pages))
+    return rules.rule_match_rate_by_year(t.violation, rules.combined_rule_lookup(t.rule_pages))
 
 
 # ---------------------------------------------------------------- narratives
@@ -163,7 +163,7 @@ def describe_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation row with its key and the rule title and text."""
     t = Tables(spark, data_dir)
     v = t.violation.select("activity_nr", "citation_id", "standard")
-    return rules.describe_violations(v, rules.rule_lookup_for_joins(t.rule_pages), ["standard_title", "paragraph_text"]).select(
+    return rules.describe_violations(v, rules.combined_rule_lookup(t.rule_pages), ["standard_title", "paragraph_text"]).select(
         "activity_nr", "citation_id", "standard", "standard_paragraph", "standard_title", "paragraph_text"
     )
 
@@ -264,7 +264,7 @@ def state_violation_report(spark: SparkSession, data_dir: str, state: str = STAT
     """Recent in-state violations with narrative, key and rule description."""
     t = Tables(spark, data_dir)
     return reports.state_violation_report(t.inspection, t.violation, t.violation_gen_duty_std,
-                                          rules.rule_lookup_for_joins(t.rule_pages), state, opened_after)
+                                          rules.combined_rule_lookup(t.rule_pages), state, opened_after)
 
 
 def state_inspection_report(spark: SparkSession, data_dir: str, state: str = STATE, opened_after=OPENED_AFTER) -> DataFrame:
@@ -317,14 +317,14 @@ def late_inspection_ids(spark: SparkSession, data_dir: str, state: str = STATE,
 
 def latest_inspection_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently loaded version of each inspection."""
-    return versions.latest_inspection_versions(Tables(spark, data_dir).inspection).select(
+    return versions.latest_inspection_versions(Tables(spark, data_dir).inspection, ["load_dt", "case_mod_date", "close_case_date"]).select(
         "activity_nr", "load_dt", "case_mod_date", "close_case_date", "versions"
     )
 
 
 def upsert_violations_by_citation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed violation table: latest version per citation, withdrawn ones removed."""
-    return versions.latest_violation_versions(Tables(spark, data_dir).violation).select(
+    return versions.latest_violation_versions(Tables(spark, data_dir).violation, ["standard", "current_penalty", "load_dt"]).select(
         "activity_nr", "citation_id", "standard", "current_penalty", "load_dt"
     )
 
@@ -338,26 +338,26 @@ def latest_penalty_per_citation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def penalty_totals_per_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations, type counts and penalty totals per inspection."""
-    return penalties.penalty_totals_per_inspection(versions.latest_violation_versions(Tables(spark, data_dir).violation))
+    return penalties.penalty_totals_per_inspection(versions.latest_violation_versions(Tables(spark, data_dir).violation, ["viol_type", "initial_penalty", "current_penalty"]))
 
 
 def penalties_by_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean current penalty per rule paragraph with its title."""
     t = Tables(spark, data_dir)
-    return penalties.penalties_by_standard(versions.latest_violation_versions(t.violation),
-                                           rules.rule_lookup_for_joins(t.rule_pages))
+    return penalties.penalties_by_standard(versions.latest_violation_versions(t.violation, ["standard", "current_penalty"]),
+                                           rules.combined_rule_lookup(t.rule_pages))
 
 
 def penalty_reduction_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial versus current penalty totals per state and year."""
     t = Tables(spark, data_dir)
-    return penalties.penalty_reduction_by_state_year(versions.latest_violation_versions(t.violation),
-                                                     versions.latest_inspection_versions(t.inspection))
+    return penalties.penalty_reduction_by_state_year(versions.latest_violation_versions(t.violation, ["issuance_date", "initial_penalty", "current_penalty"]),
+                                                     versions.latest_inspection_versions(t.inspection, ["site_state"]))
 
 
 def abatement_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abatement periods per violation type and year."""
-    return penalties.abatement_period_stats(versions.latest_violation_versions(Tables(spark, data_dir).violation))
+    return penalties.abatement_period_stats(versions.latest_violation_versions(Tables(spark, data_dir).violation, ["viol_type", "issuance_date", "abate_date"]))
 
 
 def approx_penalty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +368,7 @@ def approx_penalty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def injuries_per_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Victims and fatalities linked to each inspection."""
     t = Tables(spark, data_dir)
-    return accidents.injuries_per_inspection(t.accident_injury, t.accident, versions.latest_inspection_versions(t.inspection))
+    return accidents.injuries_per_inspection(t.accident_injury, t.accident, versions.latest_inspection_versions(t.inspection, ["site_state", "open_date"]))
 
 
 def accident_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,12 +404,12 @@ def zip_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspections_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections per state and month with health share and mean staff."""
-    return profiles.inspections_by_state_month(versions.latest_inspection_versions(Tables(spark, data_dir).inspection))
+    return profiles.inspections_by_state_month(versions.latest_inspection_versions(Tables(spark, data_dir).inspection, ["site_state", "open_date", "safety_hlth", "nr_in_estab"]))
 
 
 def inspection_case_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long cases stay open per inspection type and year."""
-    return profiles.inspection_case_durations(versions.latest_inspection_versions(Tables(spark, data_dir).inspection))
+    return profiles.inspection_case_durations(versions.latest_inspection_versions(Tables(spark, data_dir).inspection, ["insp_type", "open_date", "close_case_date"]))
 
 
 def open_cases_as_of(spark: SparkSession, data_dir: str, as_of: str = "2020-06-30") -> DataFrame:
@@ -420,7 +420,7 @@ def open_cases_as_of(spark: SparkSession, data_dir: str, as_of: str = "2020-06-3
 def top_cited_standards_by_state_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most cited rule paragraphs per state and year."""
     t = Tables(spark, data_dir)
-    return profiles.top_cited_standards_by_state_year(versions.latest_inspection_versions(t.inspection), t.violation, k)
+    return profiles.top_cited_standards_by_state_year(versions.latest_inspection_versions(t.inspection, ["site_state", "open_date"]), t.violation, k)
 
 
 def repeat_offender_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,7 +472,7 @@ def standard_from_narrative_classifier(spark: SparkSession, data_dir: str) -> Da
 
     t = Tables(spark, data_dir)
     cited = labelled_citations(t.violation, narratives.citation_narratives(t.violation_gen_duty_std),
-                               rules.rule_lookup_for_joins(t.rule_pages))
+                               rules.combined_rule_lookup(t.rule_pages))
     scored, _ = train_and_score(cited)
     return scored
 
@@ -482,12 +482,12 @@ def standard_from_narrative_classifier(spark: SparkSession, data_dir: str) -> Da
 def violations_by_industry_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections, violations, serious violations and penalties per industry sector and year."""
     t = Tables(spark, data_dir)
-    return profiles.violations_by_industry_sector(versions.latest_inspection_versions(t.inspection),
-                                                  versions.latest_violation_versions(t.violation))
+    return profiles.violations_by_industry_sector(versions.latest_inspection_versions(t.inspection, ["naics_code", "open_date"]),
+                                                  versions.latest_violation_versions(t.violation, ["viol_type", "current_penalty"]))
 
 
 def inspection_to_accident_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from an accident to the opening of its related inspections, per state and year."""
     t = Tables(spark, data_dir)
     return accidents.inspection_to_accident_lag(t.accident_injury, t.accident,
-                                                versions.latest_inspection_versions(t.inspection))
+                                                versions.latest_inspection_versions(t.inspection, ["site_state", "open_date"]))

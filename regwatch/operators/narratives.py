@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regwatch.functions.text import fold_text, remove_breaks
-from regwatch.operators.joins import left_join_nonnull
 
 
 def reassemble_lines(lines: DataFrame, keys: Sequence[str], order: str, text: str,
@@ -42,15 +41,9 @@ def accident_abstracts(abstract: DataFrame) -> DataFrame:
 
 
 def attach_narratives(violations: DataFrame, gen_duty: DataFrame) -> DataFrame:
-    """Each violation row with its citation narrative as ``line_text`` (null when none).
-
-    Narrative lines are semi-joined to the violations' keys before they are reassembled, so
-    lines of citations outside the violation set are never grouped.
-    """
-    keys = violations.select("activity_nr", "citation_id")
-    lines = gen_duty.join(keys, on=["activity_nr", "citation_id"], how="left_semi")
-    text = citation_narratives(lines).select("activity_nr", "citation_id", "line_text")
-    return left_join_nonnull(violations, text, ["activity_nr", "citation_id"])
+    """Each violation row with its citation narrative as ``line_text`` (null when none)."""
+    text = citation_narratives(gen_duty).select("activity_nr", "citation_id", "line_text")
+    return violations.join(text, ["activity_nr", "citation_id"], "left")
 
 
 def count_occurrences(haystack, needle) -> F.Column:

@@ -45,7 +45,7 @@ def open_cases_as_of(inspection: DataFrame, as_of) -> DataFrame:
         as_of = as_of.isoformat()[:10]
     day = F.to_date(F.lit(as_of))
     known = inspection.where(before_utc_day_end("load_dt", day))
-    chosen = latest_inspection_versions(known)
+    chosen = latest_inspection_versions(known, ["site_state", "open_date", "close_case_date"])
     open_ = chosen.where((F.col("open_date") <= day) & (F.col("close_case_date").isNull() | (F.col("close_case_date") > day)))
     return open_.select("activity_nr", "open_date", "site_state", F.datediff(day, "open_date").alias("days_open"))
 
@@ -75,7 +75,7 @@ def establishment_key(inspections: DataFrame) -> DataFrame:
 
 def repeat_offender_establishments(inspection: DataFrame, violation: DataFrame) -> DataFrame:
     """Establishments cited for the same rule paragraph in two or more inspections."""
-    insp = establishment_key(latest_inspection_versions(inspection)).select("activity_nr", "estab_key", "state", "open_date")
+    insp = establishment_key(latest_inspection_versions(inspection, ["estab_name", "site_state", "open_date"])).select("activity_nr", "estab_key", "state", "open_date")
     cited = with_rule_key(violation.select("activity_nr", "standard").where(F.col("standard").isNotNull())).select("activity_nr", "standard_paragraph").distinct()
     joined = cited.join(insp, "activity_nr")
     return joined.groupBy("estab_key", "state", "standard_paragraph").agg(

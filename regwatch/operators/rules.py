@@ -126,72 +126,38 @@ def combined_rule_lookup(pages: DataFrame) -> DataFrame:
     return combine_rules(state_rules_ordered(pages), federal)
 
 
-# Stored page text up to which the rule lookup derived from it is broadcast. The lookup holds
-# at most one row per paragraph of those pages, so its size is bounded by the page text.
-MAX_PAGE_BYTES_FOR_BROADCAST = 256 * 1024 * 1024
-
-
-def rule_lookup_for_joins(pages: DataFrame) -> DataFrame:
-    """The combined lookup, marked for broadcast when the stored pages it is extracted from
-    are within ``MAX_PAGE_BYTES_FOR_BROADCAST`` (checked on the input, a one-column scan)."""
-    lookup = combined_rule_lookup(pages)
-    page_bytes = pages.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
-    return F.broadcast(lookup) if page_bytes <= MAX_PAGE_BYTES_FOR_BROADCAST else lookup
-
-
-def citation_dictionary(violations: DataFrame, legacy: bool = False) -> DataFrame:
-    """(standard, standard_paragraph) for every distinct cited code.
-
-    Codes repeat heavily (one code can hold a tenth of all rows), so the regular expressions
-    run once per distinct code instead of once per violation row.
-    """
-    codes = violations.select("standard").where(F.col("standard").isNotNull()).distinct()
-    return codes.select("standard", normalize_citation("standard", legacy).alias("standard_paragraph"))
-
-
 def with_rule_key(violations: DataFrame, legacy: bool = False) -> DataFrame:
-    """Adds ``standard_paragraph``, the normalised citation key of ``standard``.
-
-    The key comes from a join with the code dictionary. The dictionary is the result of a
-    shuffle stage, so adaptive execution knows its real size before planning the join: below
-    the broadcast threshold it is broadcast and the violation rows are never shuffled for it
-    (one code can hold a tenth of all rows); above it the join is a shuffle join whose hot
-    keys are split by the skew-join rule. Null codes keep a null key.
-    """
-    return violations.join(citation_dictionary(violations, legacy), "standard", "left")
+    """Adds ``standard_paragraph``, the normalised citation key of ``standard`` (null for null)."""
+    return violations.withColumn("standard_paragraph", normalize_citation("standard", legacy))
 
 
 def describe_violations(violations: DataFrame, lookup: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Violations with the rule columns of the exactly matching lookup row (left join).
 
-    The lookup has one row per key, so the violation row count is preserved. Pass the result
-    of ``rule_lookup_for_joins`` to have it broadcast behind its size check; an unmarked
-    lookup is broadcast by adaptive execution when small, else joined by shuffle with skew
-    splitting for a hot key.
+    The lookup has one row per key, so the violation row count is preserved. Adaptive execution
+    broadcasts the lookup when its measured size is small; else the join is by shuffle and a
+    hot key's partition, that of null keys included, is split.
     """
     cols = columns or [c for c in RULE_COLUMNS if c != "standard_paragraph"]
     keyed = violations if "standard_paragraph" in violations.columns else with_rule_key(violations)
-    # null keys need no special path here: with the lookup broadcast they stream through the
-    # hash join in place, and in a shuffle join their partition is split like any skewed one
     return keyed.join(lookup.select("standard_paragraph", *cols), "standard_paragraph", "left")
 
 
 def unmatched_citation_keys(violation: DataFrame, lookup: DataFrame) -> DataFrame:
     """Normalised keys with no rule: how many violation rows cite them and an example code."""
-    keyed = with_rule_key(violation.select("standard").where(F.col("standard").isNotNull()))
-    per_key = keyed.groupBy("standard_paragraph").agg(
-        F.count(F.lit(1)).alias("violations"), F.min("standard").alias("example_standard")
+    per_code = violation.where(F.col("standard").isNotNull()).groupBy("standard").agg(F.count(F.lit(1)).alias("n"))
+    per_key = with_rule_key(per_code).groupBy("standard_paragraph").agg(
+        F.sum("n").alias("violations"), F.min("standard").alias("example_standard")
     )
     return per_key.join(lookup.select("standard_paragraph"), "standard_paragraph", "left_anti")
 
 
 def rule_match_rate_by_year(violation: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per year of issuance and code kind: violations and how many the lookup describes."""
-    keyed = with_rule_key(violation.where(F.col("issuance_date").isNotNull()).select("standard", "issuance_date"))
-    # count per distinct key first, so the join sees one row per (year, kind, key)
-    per_key = keyed.groupBy(
-        F.year("issuance_date").alias("year"), citation_kind("standard").alias("kind"), "standard_paragraph"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    # codes are normalised and joined once per year and code, not once per violation
+    per_code = violation.where(F.col("issuance_date").isNotNull()).groupBy(
+        F.year("issuance_date").alias("year"), "standard").agg(F.count(F.lit(1)).alias("n"))
+    per_key = with_rule_key(per_code).select("year", citation_kind("standard").alias("kind"), "standard_paragraph", "n")
     matched = per_key.join(
         lookup.select("standard_paragraph", F.lit(True).alias("_m")), "standard_paragraph", "left"
     )

@@ -7,6 +7,8 @@ is reduced on every partition before the shuffle instead of being gathered into
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,15 @@ def _desc_nulls_lowest(c: Column, kind: str) -> Column:
     return F.coalesce(v, F.lit(_LONG_MAX))
 
 
-def pick_one_per_key(df: DataFrame, keys: list[str], order: list[Column], use_max: bool = False,
-                     count_as: str | None = None) -> DataFrame:
-    """One row per key: the row whose ``order`` struct is smallest (or largest with ``use_max``).
+def pick_one_per_key(df: DataFrame, keys: list[str], order: list[Column], columns: Sequence[str] | None = None,
+                     use_max: bool = False, count_as: str | None = None) -> DataFrame:
+    """``keys`` and ``columns`` (default: all) of one row per key: the row whose ``order`` struct is
+    smallest (or largest with ``use_max``).
 
-    All other columns ride along in the struct, so rows tied on ``order`` are broken
-    deterministically by their remaining values.
+    Only those columns and the ordering ones are read. Rows tied on ``order`` are told apart by
+    ``columns``, in the table's order, so the result does not depend on arrival order.
     """
-    rest = [c for c in df.columns if c not in keys]
+    rest = [c for c in df.columns if c not in keys and (columns is None or c in columns)]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
     agg = (F.max if use_max else F.min)(packed).alias("_w")
     aggs = [agg] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
@@ -40,9 +43,10 @@ def pick_one_per_key(df: DataFrame, keys: list[str], order: list[Column], use_ma
     return out.select(*keys, *[F.col("_w")[c].alias(c) for c in rest], *([count_as] if count_as else []))
 
 
-def latest_inspection_versions(inspection: DataFrame) -> DataFrame:
+def latest_inspection_versions(inspection: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per activity_nr: greatest load_dt, then case_mod_date, then close_case_date
     (nulls lowest), then smallest site_state, estab_name, site_address, site_zip (nulls lowest).
+    ``columns`` names those to return besides the id (default: all).
     ``versions`` counts the input rows of the id, exact copies included."""
     order = [
         _desc_nulls_lowest(F.col("load_dt"), "timestamp"),
@@ -53,18 +57,20 @@ def latest_inspection_versions(inspection: DataFrame) -> DataFrame:
         F.col("site_address"),
         F.col("site_zip"),
     ]
-    return pick_one_per_key(inspection.where(F.col("activity_nr").isNotNull()), ["activity_nr"], order,
+    return pick_one_per_key(inspection.where(F.col("activity_nr").isNotNull()), ["activity_nr"], order, columns,
                             count_as="versions")
 
 
-def latest_violation_versions(violation: DataFrame) -> DataFrame:
+def latest_violation_versions(violation: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (activity_nr, citation_id), keys non-null: greatest load_dt, then greater
-    current_penalty, then greater standard (nulls lowest). Withdrawn citations (winner has
-    delete_flag 'X') are removed."""
+    current_penalty, standard and delete_flag (nulls lowest). Withdrawn citations (winner has
+    delete_flag 'X') are removed. ``columns`` names those to return besides the keys (default: all)."""
     keyed = violation.where(F.col("activity_nr").isNotNull() & F.col("citation_id").isNotNull())
-    order = [F.col("load_dt"), F.col("current_penalty"), F.col("standard")]
-    winners = pick_one_per_key(keyed, ["activity_nr", "citation_id"], order, use_max=True)
-    return winners.where(F.coalesce(F.col("delete_flag"), F.lit("")) != "X")
+    order = [F.col("load_dt"), F.col("current_penalty"), F.col("standard"), F.col("delete_flag")]
+    wanted = None if columns is None else [*columns, "delete_flag"]
+    winners = pick_one_per_key(keyed, ["activity_nr", "citation_id"], order, wanted, use_max=True)
+    left = winners.where(F.coalesce(F.col("delete_flag"), F.lit("")) != "X")
+    return left if columns is None or "delete_flag" in columns else left.drop("delete_flag")
 
 
 def violations_with_null_keys(violation: DataFrame) -> DataFrame:

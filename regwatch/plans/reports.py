@@ -34,13 +34,13 @@ def state_violation_report(inspection: DataFrame, violation: DataFrame, gen_duty
                            state: str = DEFAULT_STATE, opened_after=DEFAULT_OPENED_AFTER) -> DataFrame:
     """One row per in-scope violation row: narrative, normalised key and the matching rule.
 
-    Order of work: semi join violations to in-scope ids (a repeated inspection never
-    multiplies violations), attach narratives reassembled only for those citations, then the
-    rule lookup by exact key.
+    Violations and narrative lines are both restricted to in-scope inspections by a semi join
+    (a repeated inspection never multiplies violations) before lines are put together and the
+    rule lookup is joined by exact key.
     """
-    scoped = restrict_to_ids(violation.select("activity_nr", "citation_id", "standard", "viol_type"),
-                             in_scope_ids(inspection, state, opened_after))
-    with_text = attach_narratives(scoped, gen_duty)
+    ids = in_scope_ids(inspection, state, opened_after)
+    scoped = restrict_to_ids(violation.select("activity_nr", "citation_id", "standard", "viol_type"), ids)
+    with_text = attach_narratives(scoped, restrict_to_ids(gen_duty, ids))
     return describe_violations(with_text, lookup).select(*VIOLATION_REPORT_COLUMNS)
 
 

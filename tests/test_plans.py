@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, no Python runs per row."""
 
+import re
+
 from regwatch import jobs
 
 
@@ -25,3 +27,16 @@ def test_no_python_evaluation_in_batch_jobs(spark, sf001):
                  "latest_inspection_versions", "top_cited_standards_by_state_year", "page_plain_text"]:
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_reports_read_violations_once(spark, sf001):
+    for name in ["state_violation_report", "describe_violations", "attach_narratives"]:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+        assert len(re.findall(r"FileScan parquet [^\n]*/violation\.parquet", plan)) == 1, name
+
+
+def test_choosing_versions_reads_only_needed_columns(spark, sf001):
+    plan = _plan(jobs.inspections_by_state_month(spark, sf001))
+    read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<([^>]*)>", plan)[1]))
+    assert read == {"activity_nr", "load_dt", "case_mod_date", "close_case_date", "site_state", "estab_name", "site_address",
+                    "site_zip", "open_date", "safety_hlth", "nr_in_estab"}
