@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regwatch.llm.arrays import mix
+from regwatch.llm.lookup import texts_of
 from regwatch.session import scratch_path
 
 #: Digests in one filter, on average.
@@ -128,7 +129,7 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
 def different_texts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """(digest) of pairs (digest, old_id, new_id) whose normalised texts differ in any byte."""
     wanted = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("digest", normalised().alias("bytes"))
+    texts = texts_of(documents, wanted).join(wanted, "doc_id").select("digest", normalised().alias("bytes"))
     return texts.groupBy("digest").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a != b").select("digest")
 
 
