@@ -2,7 +2,8 @@
 
 Every text is a set of word 5-grams, kept in one order for the whole corpus: by how often an
 n-gram occurs, as far as a fixed-size count table can tell. Two sets that are similar enough
-share one of their rarest n-grams, so only texts that do are compared. For a comparison, the
+share one of their rarest n-grams, so only texts that do are compared, and of those only pairs
+whose bitmaps, with a few bits for each n-gram, leave enough in common. For a comparison, the
 candidates' sets are laid out as a prefix tree, frequent n-grams first: overlaps found on a shared
 path are counted once, and a subtree is left as soon as its remaining n-grams cannot reach the
 overlap it needs.
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regwatch.llm.arrays import per_task, shingle_sets, sum_vectors, text_blocks, vector_blocks
+from regwatch.llm.lookup import texts_of
 from regwatch.session import scratch_path
 
 #: Places of the count table. More tell frequent n-grams apart in a larger corpus.
@@ -32,12 +34,12 @@ COUNTERS = 1 << 20
 LEVEL_BITS = 58
 #: A frequent n-gram's texts are compared in so many groups at first.
 LANES = 64
-#: The ids of up to so many pairs are sent to all tasks to pick out their texts; more are joined by a shuffle.
-SENT_PAIRS = 100_000
+#: Bits for each n-gram of a set in its bitmap, at least.
+BITS = 4
 
 
 def count_ngrams(documents: DataFrame, words: int, path: str) -> tuple[np.ndarray, DataFrame]:
-    """The count table over all texts, and (doc_id, n_shingles) of every text."""
+    """The count table over all texts, and (doc_id, n_shingles, bits) of every text."""
 
     def count(task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
@@ -46,18 +48,46 @@ def count_ngrams(documents: DataFrame, words: int, path: str) -> tuple[np.ndarra
             total += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
             sizes = pa.array([len(s) for s in sets], pa.int64())
             nothing = pa.nulls(len(sets), pa.int64())
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_shingles": sizes, "task": nothing,
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_shingles": sizes,
+                                   "bits": pa.array([bitmap(s) for s in sets], pa.binary()), "task": nothing,
                                    "block": nothing, "part": pa.nulls(len(sets), pa.binary())})
         parts = vector_blocks(task, total)
         nothing = pa.nulls(len(parts), pa.int64())
-        yield pa.record_batch([nothing, nothing, *parts.columns], ["doc_id", "n_shingles", *parts.schema.names])
+        yield pa.record_batch([nothing, nothing, pa.nulls(len(parts), pa.binary()), *parts.columns],
+                              ["doc_id", "n_shingles", "bits", *parts.schema.names])
 
     counted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        per_task(count), "doc_id long, n_shingles long, task long, block long, part binary")
+        per_task(count), "doc_id long, n_shingles long, bits binary, task long, block long, part binary")
     counted.write.parquet(path)
     counted = documents.sparkSession.read.parquet(path)
     table = sum_vectors(counted.where("part is not null").select("task", "block", "part"), COUNTERS)
-    return table, counted.where("part is null").select("doc_id", "n_shingles")
+    return table, counted.where("part is null").select("doc_id", "n_shingles", "bits")
+
+
+def bitmap(ngrams: np.ndarray) -> bytes:
+    """One bit for each n-gram, at the place that its last bits name; longer for larger sets."""
+    places = 1 << max(6, int(BITS * len(ngrams) - 1).bit_length() if len(ngrams) else 0)
+    bits = np.zeros(places, bool)
+    bits[(ngrams & np.uint64(places - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_link(sizes: np.ndarray, others: np.ndarray, bits: list[bytes], other_bits: list[bytes], percent: int) -> np.ndarray:
+    """False for pairs of sets whose bitmaps show that they share too little.
+
+    A bit that only one of the two has set stands for at least one n-gram that the other lacks.
+    Of a longer bitmap, the halves are laid over each other until both are as long.
+    """
+    keep = np.ones(len(sizes), bool)
+    lengths = np.array([(len(a), len(b)) for a, b in zip(bits, other_bits)]).reshape(-1, 2)
+    for pair in np.unique(lengths, axis=0):
+        at = np.flatnonzero((lengths == pair).all(axis=1))
+        mine, theirs = (np.bitwise_or.reduce(np.frombuffer(b"".join(x[i] for i in at), np.uint64).reshape(len(at), -1, pair.min() // 8), axis=1)
+                        for x in (bits, other_bits))
+        shared = np.minimum(sizes[at] - np.bitwise_count(mine & ~theirs).sum(axis=1, dtype=np.int64),
+                            others[at] - np.bitwise_count(theirs & ~mine).sum(axis=1, dtype=np.int64))
+        keep[at] = shared * (100 + percent) >= percent * (sizes[at] + others[at])
+    return keep
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
@@ -142,16 +172,26 @@ class PrefixTree:
         return found
 
 
-def linked(documents: DataFrame, pairs: DataFrame, levels, words: int, percent: int, path: str) -> DataFrame:
+def likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps leave a link possible. ``sets`` has (doc_id, n_shingles, bits)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            keep = may_link(rows.column("size").to_numpy(), rows.column("other").to_numpy(),
+                            rows.column("bits").to_pylist(), rows.column("other_bits").to_pylist(), percent)
+            yield rows.select(["a", "b"]).filter(pa.array(keep))
+
+    return pairs.join(sets.toDF("a", "size", "bits"), "a").join(sets.toDF("b", "other", "other_bits"), "b").select(
+        "a", "b", "size", "other", "bits", "other_bits").mapInArrow(compare, "a long, b long")
+
+
+def linked(documents: DataFrame, sets: DataFrame, pairs: DataFrame, levels, words: int, percent: int, path: str) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    pairs.write.parquet(f"{path}/pairs")
+    likely(pairs, sets, percent).write.parquet(f"{path}/pairs")
     pairs = documents.sparkSession.read.parquet(f"{path}/pairs")
 
     members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
-    wanted = members.select("doc_id").distinct()
-    if pairs.count() <= SENT_PAIRS:
-        wanted = F.broadcast(wanted)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi").join(members, "doc_id")
+    texts = texts_of(documents, members).join(members, "doc_id")
     both = texts.groupBy("a", "b").agg(F.max(F.when(F.col("doc_id") == F.col("a"), F.col("text"))).alias("mine"),
                                        F.max(F.when(F.col("doc_id") == F.col("b"), F.col("text"))).alias("other"))
 
@@ -181,7 +221,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
     """
     spark = documents.sparkSession
     path = scratch_path(spark, "near-copies")
-    counts, sizes = count_ngrams(documents, words, f"{path}/counts")
+    counts, sets = count_ngrams(documents, words, f"{path}/counts")
     levels = spark.sparkContext.broadcast(frequency_levels(counts))  # COUNTERS numbers, whatever the input
 
     frequent = F.col("ngram") >= (1 << LEVEL_BITS)
@@ -197,7 +237,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
     near = met.where("before is not null").select(
         "doc_id", "size_place", F.explode(F.array_distinct(F.array("before", "first"))).alias("near")).select(
         "doc_id", "size_place", F.col("near.doc_id").alias("other"), F.col("near.size_place").alias("other_place"))
-    links = linked(documents, candidates(near.where("doc_id != other"), percent), levels, words, percent, f"{path}/neighbours")
+    links = linked(documents, sets, candidates(near.where("doc_id != other"), percent), levels, words, percent, f"{path}/neighbours")
     met = met.select("doc_id", "ngram", "size_place")
     groups = components(links, f"{path}/neighbours/components")
 
@@ -221,10 +261,10 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
             both = small.join(own.select("ngram", F.col("doc_id").alias("other"), F.col("size_place").alias("other_place"),
                                          F.col("component").alias("other_component")), "ngram")
             both = both.where("component != other_component and (other_component = top or doc_id < other)")
-        links = linked(documents, candidates(both, percent), levels, words, percent, f"{path}/{step}")
+        links = linked(documents, sets, candidates(both, percent), levels, words, percent, f"{path}/{step}")
         groups = components(groups.toDF("a", "b").unionByName(links), f"{path}/{step}/components")
 
-    return sizes.join(groups, "doc_id", "left").select(
+    return sets.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

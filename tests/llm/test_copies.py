@@ -80,6 +80,21 @@ def test_prefix_tree_finds_what_comparing_finds():
         assert sorted(tree.similar(probe, 75, step=4)) == expected
 
 
+def test_bitmaps_keep_all_similar_sets_and_few_others():
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 2**63, 3000).astype(np.uint64)
+    pairs = []
+    for size in (1, 15, 60, 130, 900):
+        for new in (0, 1, size // 8, size // 3, size):
+            own = rng.integers(0, 2**63, new).astype(np.uint64)
+            pairs.append((base[:size], np.unique(np.concatenate([base[new:size], own]))))
+    a, b = zip(*pairs)
+    kept = jaccard_join.may_link(np.array([len(x) for x in a]), np.array([len(x) for x in b]), [jaccard_join.bitmap(x) for x in a],
+                                 [jaccard_join.bitmap(x) for x in b], 75)
+    similar = np.array([100 * len(np.intersect1d(x, y)) >= 75 * len(np.union1d(x, y)) for x, y in pairs])
+    assert kept[similar].all() and (kept & ~similar).sum() <= 2
+
+
 def test_odd_and_no_rows(odd_documents, no_documents):
     found = {r.doc_id: r.component_id for r in jaccard_join.near_copies(odd_documents).collect()}
     assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3, 5: 5, 6: 6, 7: 7}
