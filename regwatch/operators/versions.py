@@ -27,48 +27,57 @@ def _desc_nulls_lowest(c: Column, kind: str) -> Column:
     return F.coalesce(v, F.lit(_LONG_MAX))
 
 
-def pick_one_per_key(df: DataFrame, keys: list[str], order: list[Column], columns: Sequence[str] | None = None,
+#: What decides between versions of an inspection after its dates, smallest first, nulls lowest.
+INSPECTION_TIES = ["site_state", "estab_name", "site_address", "site_zip", "reporting_id", "site_city", "owner_type", "insp_type",
+                   "insp_scope", "safety_hlth", "naics_code", "nr_in_estab", "open_date", "source_shard"]
+#: What decides between versions of a violation, greatest first, nulls lowest.
+VIOLATION_ORDER = ["load_dt", "current_penalty", "standard", "delete_flag", "viol_type", "issuance_date", "abate_date",
+                   "initial_penalty", "nr_instances", "nr_exposed", "gravity", "source_shard"]
+
+
+def pick_one_per_key(df: DataFrame, keys: list[str], order: dict[str, Column], columns: Sequence[str] | None = None,
                      use_max: bool = False, count_as: str | None = None) -> DataFrame:
-    """``keys`` and ``columns`` (default: all) of one row per key: the row whose ``order`` struct is
-    smallest (or largest with ``use_max``).
+    """``keys`` and ``columns`` (default: all) of one row per key: the row whose values in ``order``
+    are smallest (or largest with ``use_max``), compared one after the other.
 
-    Only those columns and the ordering ones are read. Rows tied on ``order`` are told apart by
-    ``columns``, in the table's order, so the result does not depend on arrival order.
+    ``order`` gives a sort key for each column that decides. Those after the last one asked for
+    cannot change the result and are not read. Columns outside ``order`` decide last.
     """
-    rest = [c for c in df.columns if c not in keys and (columns is None or c in columns)]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
-    agg = (F.max if use_max else F.min)(packed).alias("_w")
-    aggs = [agg] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
-    out = df.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, *[F.col("_w")[c].alias(c) for c in rest], *([count_as] if count_as else []))
+    wanted = [c for c in df.columns if c not in keys and (columns is None or c in columns)]
+    order = {c: key for c, key in order.items() if c in df.columns}
+    last = len(order) if set(wanted) - set(order) else 1 + max((i for i, c in enumerate(order) if c in wanted), default=-1)
+    packed = F.struct(*[key.alias(f"_o{i}") for i, key in enumerate(list(order.values())[:last])], *[F.col(c) for c in wanted])
+    aggs = [(F.max if use_max else F.min)(packed).alias("_w")] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
+    return df.groupBy(*keys).agg(*aggs).select(
+        *keys, *[F.col("_w")[c].alias(c) for c in wanted], *([count_as] if count_as else []))
 
 
 def latest_inspection_versions(inspection: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per activity_nr: greatest load_dt, then case_mod_date, then close_case_date
-    (nulls lowest), then smallest site_state, estab_name, site_address, site_zip (nulls lowest).
+    (nulls lowest), then the smallest of ``INSPECTION_TIES``, one after the other.
     ``columns`` names those to return besides the id (default: all).
     ``versions`` counts the input rows of the id, exact copies included."""
-    order = [
-        _desc_nulls_lowest(F.col("load_dt"), "timestamp"),
-        _desc_nulls_lowest(F.col("case_mod_date"), "date"),
-        _desc_nulls_lowest(F.col("close_case_date"), "date"),
-        F.col("site_state"),
-        F.col("estab_name"),
-        F.col("site_address"),
-        F.col("site_zip"),
-    ]
+    order = {
+        "load_dt": _desc_nulls_lowest(F.col("load_dt"), "timestamp"),
+        "case_mod_date": _desc_nulls_lowest(F.col("case_mod_date"), "date"),
+        "close_case_date": _desc_nulls_lowest(F.col("close_case_date"), "date"),
+        **{c: F.col(c) for c in INSPECTION_TIES},
+    }
     return pick_one_per_key(inspection.where(F.col("activity_nr").isNotNull()), ["activity_nr"], order, columns,
                             count_as="versions")
 
 
-def latest_violation_versions(violation: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per (activity_nr, citation_id), keys non-null: greatest load_dt, then greater
-    current_penalty, standard and delete_flag (nulls lowest). Withdrawn citations (winner has
-    delete_flag 'X') are removed. ``columns`` names those to return besides the keys (default: all)."""
+def winning_violations(violation: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (activity_nr, citation_id), keys non-null, withdrawn ones included: the greatest by
+    ``VIOLATION_ORDER``."""
     keyed = violation.where(F.col("activity_nr").isNotNull() & F.col("citation_id").isNotNull())
-    order = [F.col("load_dt"), F.col("current_penalty"), F.col("standard"), F.col("delete_flag")]
-    wanted = None if columns is None else [*columns, "delete_flag"]
-    winners = pick_one_per_key(keyed, ["activity_nr", "citation_id"], order, wanted, use_max=True)
+    return pick_one_per_key(keyed, ["activity_nr", "citation_id"], {c: F.col(c) for c in VIOLATION_ORDER}, columns, use_max=True)
+
+
+def latest_violation_versions(violation: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The winning version of each violation, without those withdrawn in it (delete_flag 'X').
+    ``columns`` names those to return besides the keys (default: all)."""
+    winners = winning_violations(violation, None if columns is None else [*columns, "delete_flag"])
     left = winners.where(F.coalesce(F.col("delete_flag"), F.lit("")) != "X")
     return left if columns is None or "delete_flag" in columns else left.drop("delete_flag")
 
