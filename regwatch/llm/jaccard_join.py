@@ -10,8 +10,9 @@ overlap it needs.
 
 Groups of near copies can be very large, and all pairs in one are too many. Only links that can
 change a component are looked for: first between neighbours and to the first text of each shared
-n-gram, then between one member each of the components that still share an n-gram, and finally
-between all texts of different components. No link between components is lost by that.
+n-gram, then, where components still share an n-gram, twice between one text of the largest and all
+texts of the others, and finally between all texts of different components. No link between
+components is lost by that.
 """
 
 from __future__ import annotations
@@ -241,25 +242,23 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
     met = met.select("doc_id", "ngram", "size_place")
     groups = components(links, f"{path}/neighbours/components")
 
-    for step in ("members", "rest"):
+    for step in ("members", "others", "rest"):
         own = met.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         several = own.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         own = own.join(several.select("ngram"), "ngram")
         own.write.parquet(f"{path}/{step}-open")
         own = spark.read.parquet(f"{path}/{step}-open")
-        per_component = own.groupBy("ngram", "component").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("size_place", "doc_id")).alias("one"))
-        largest = per_component.groupBy("ngram").agg(F.max(F.struct("n", "component", "one")).alias("top"))
-        if step == "members":
-            both = per_component.select("ngram", "component", "one.*").join(
-                largest.select("ngram", F.col("top.one.doc_id").alias("other"), F.col("top.one.size_place").alias("other_place"),
-                               F.col("top.component").alias("other_component")), "ngram")
-            both = both.where("component != other_component")
+        # the same text stands for a component in most of the n-grams that the component shares
+        one = F.struct(F.xxhash64("doc_id", F.lit(step)).alias("mark"), "doc_id", "size_place")
+        largest = own.groupBy("ngram", "component").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one")).groupBy("ngram").agg(
+            F.max(F.struct("n", "component", "one")).alias("top"))
+        small = own.join(largest.select("ngram", F.col("top.component").alias("top"), "top.one"), "ngram").where("component != top")
+        if step != "rest":
+            both = small.select("doc_id", "size_place", F.col("one.doc_id").alias("other"), F.col("one.size_place").alias("other_place"))
         else:
             # all pairs between components; the rows of the largest one are never paired among themselves
-            small = own.join(largest.select("ngram", F.col("top.component").alias("top")), "ngram").where("component != top")
-            both = small.join(own.select("ngram", F.col("doc_id").alias("other"), F.col("size_place").alias("other_place"),
-                                         F.col("component").alias("other_component")), "ngram")
+            both = small.drop("one").join(own.select("ngram", F.col("doc_id").alias("other"), F.col("size_place").alias("other_place"),
+                                                     F.col("component").alias("other_component")), "ngram")
             both = both.where("component != other_component and (other_component = top or doc_id < other)")
         links = linked(documents, sets, candidates(both, percent), levels, words, percent, f"{path}/{step}")
         groups = components(groups.toDF("a", "b").unionByName(links), f"{path}/{step}/components")
