@@ -15,7 +15,9 @@ from regwatch.operators import accidents, bookmark, geocode, narratives, pages,
 from regwatch.operators import rules, scope, sketches, versions
 from regwatch.operators.clusters import establishment_clusters as _establishment_clusters
 from regwatch.plans import consolidate, reports
+from regwatch.session import scratch_path
 from regwatch.sources import snapshots
+from regwatch.sources.state import write_bookmark
 from regwatch.sources.tables import RECORD_DATASETS, Tables
 
 STATE = scope.DEFAULT_STATE
@@ -283,12 +285,23 @@ def export_sentinel_fill(spark: SparkSession, data_dir: str, state: str = STATE,
 
 def incremental_inspection_report(spark: SparkSession, data_dir: str, bookmark_value: int | None = None,
                                   state: str = STATE, opened_after=OPENED_AFTER) -> DataFrame:
-    """Report rows above the bookmark (all rows when there is none)."""
+    """One bookmark run: the report rows above the bookmark (all rows when there is none). The
+    report, the location history and the next bookmark are stored in a fresh folder."""
     t = Tables(spark, data_dir)
-    return reports.state_inspection_report(t.inspection, t.violation, t.gazetteer, state, opened_after,
-                                           bookmark_value).select(
-        "activity_nr", "open_date", "violations", "address", "latitude", "longitude"
-    )
+    path = scratch_path(spark, "bookmark-run")
+    write_bookmark(spark, f"{path}/bookmark", bookmark_value)
+    result = reports.run_inspection_report(spark, t.inspection, t.violation, t.gazetteer, path, state, opened_after)
+    columns = ["activity_nr", "open_date", "violations", "address", "latitude", "longitude"]
+    if result["processed"]:
+        return spark.read.parquet(result["latest_inspections"]).select(*columns)
+    return spark.createDataFrame([], "activity_nr long, open_date date, violations long, address string, latitude double, longitude double")
+
+
+def replay_bookmark_runs(spark: SparkSession, data_dir: str,
+                         run_dates=("2019-12-31", "2020-12-31", "2021-12-31", "2022-01-20")) -> DataFrame:
+    """Inspections processed by bookmark runs on several dates, as their rows arrived."""
+    t = Tables(spark, data_dir)
+    return reports.replay_bookmark_runs(spark, t.inspection, t.violation, t.gazetteer, list(run_dates), scratch_path(spark, "bookmark-runs"))
 
 
 def inspections_after_bookmark(spark: SparkSession, data_dir: str, bookmark_value: int | None = None,
@@ -323,8 +336,9 @@ def latest_inspection_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_violations_by_citation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed violation table: latest version per citation, withdrawn ones removed."""
-    return versions.latest_violation_versions(Tables(spark, data_dir).violation, ["standard", "current_penalty", "load_dt"]).select(
+    """The keyed violation table, merged from the stored rows: latest version per citation,
+    withdrawn ones removed, rows without a full key set aside."""
+    return versions.merge_violations(spark, Tables(spark, data_dir).violation, scratch_path(spark, "keyed-violations")).select(
         "activity_nr", "citation_id", "standard", "current_penalty", "load_dt"
     )
 

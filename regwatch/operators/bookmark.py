@@ -67,8 +67,3 @@ def late_inspection_ids(scoped: DataFrame) -> DataFrame:
     return first.join(prefix.withColumnRenamed("load_dt", "first_load"), "first_load", "left").select(
         "activity_nr", "first_load", F.col("prefix_max").alias("ahead_top")
     )
-
-
-def load_day(ts: str = "load_dt") -> F.Column:
-    """UTC calendar day of a load instant."""
-    return utc_day(ts)

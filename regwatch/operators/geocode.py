@@ -80,16 +80,6 @@ def geocode_coverage_by_state(geocoded: DataFrame) -> DataFrame:
     )
 
 
-def merge_locations(history: DataFrame, batch: DataFrame, key: str = "activity_nr") -> DataFrame:
-    """History plus the batch rows that are geocoded and whose key is not in it yet.
-
-    The anti join makes the merge idempotent: merging the same batch twice changes nothing.
-    """
-    new = batch.where(F.col("latitude").isNotNull()).join(history.select(key), key, "left_anti")
-    new = new.dropDuplicates([key])
-    return history.unionByName(new.select(*history.columns))
-
-
 def append_new_locations(spark, batch: DataFrame, history_path: str, key: str = "activity_nr") -> None:
     """Append to the stored history only rows whose key it does not hold.
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regwatch.sources.state import read_current, write_version
+
 _LONG_MAX = 9223372036854775807
 
 
@@ -87,6 +89,21 @@ def violations_with_null_keys(violation: DataFrame) -> DataFrame:
     return violation.where(F.col("activity_nr").isNull() | F.col("citation_id").isNull())
 
 
+def merge_violations(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Merge a batch into the keyed table stored below ``path`` and return the citations in force.
+
+    ``keyed`` holds the winning version of every key, withdrawn ones too, so that an older version
+    that arrives later does not bring a citation back. ``null_keys`` collects the distinct rows
+    whose key is incomplete. Merging a batch again changes nothing.
+    """
+    keyed = batch.where(F.col("activity_nr").isNotNull() & F.col("citation_id").isNotNull())
+    for name, rows, choose in (("keyed", keyed, winning_violations),
+                               ("null_keys", violations_with_null_keys(batch), DataFrame.distinct)):
+        stored = read_current(spark, f"{path}/{name}")
+        write_version(choose(rows if stored is None else stored.unionByName(rows)), f"{path}/{name}")
+    return read_current(spark, f"{path}/keyed").where(F.coalesce(F.col("delete_flag"), F.lit("")) != "X")
+
+
 def latest_penalty_per_citation(events: DataFrame) -> DataFrame:
     """Per citation: distinct events, first and last penalty, last event type and date.
 

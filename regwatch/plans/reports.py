@@ -88,6 +88,26 @@ def run_inspection_report(spark: SparkSession, inspection: DataFrame, violation:
     return {**paths, "bookmark_before": before, "bookmark_after": top_row["top"], "processed": top_row["processed"]}
 
 
+def replay_bookmark_runs(spark: SparkSession, inspection: DataFrame, violation: DataFrame, gazetteer: DataFrame,
+                         run_dates: list, out_dir: str, state: str = DEFAULT_STATE,
+                         opened_after=DEFAULT_OPENED_AFTER) -> DataFrame:
+    """Run the inspection report once for each date, on the rows loaded by the end of that day.
+
+    Returns one row per inspection processed, with its run and the bookmark before it. An
+    inspection that first arrives below the bookmark is never processed.
+    """
+    rows = spark.createDataFrame([], "activity_nr long, run_date date, bookmark long, violations long, latitude double, longitude double")
+    for day in run_dates:
+        run_date = F.lit(day).cast("date")
+        seen = F.col("load_dt") < F.date_add(run_date, 1).cast("timestamp")
+        result = run_inspection_report(spark, inspection.where(seen), violation.where(seen), gazetteer, out_dir, state, opened_after)
+        if result["processed"]:
+            report = spark.read.parquet(result["latest_inspections"]).dropDuplicates(["activity_nr"])
+            rows = rows.unionByName(report.select("activity_nr", run_date.alias("run_date"), F.lit(result["bookmark_before"]).cast("long").alias("bookmark"),
+                                                  "violations", "latitude", "longitude"))
+    return rows
+
+
 def run_violation_report(inspection: DataFrame, violation: DataFrame, gen_duty: DataFrame, lookup: DataFrame,
                          out_path: str, state: str = DEFAULT_STATE, opened_after=DEFAULT_OPENED_AFTER) -> str:
     """Rebuild the violation report in full as the newest version of the table at ``out_path``;

@@ -163,9 +163,3 @@ def read_inspection_upserts(spark: SparkSession, out_dir: str) -> DataFrame:
     table = spark.read.parquet(_out(out_dir, "table"))
     return table.join(manifest.select("id_range", "version"), ["id_range", "version"], "left_semi").drop(
         "id_range", "version")
-
-
-def last_applied_day(spark: SparkSession, out_dir: str):
-    """The last load day merged into the keyed table, or None before the first batch."""
-    manifest = _latest_manifest(spark, out_dir)
-    return None if manifest is None else manifest.agg(F.max("last_day")).first()[0]

@@ -3,6 +3,7 @@
 import re
 
 from regwatch import jobs
+from regwatch.operators.versions import INSPECTION_TIES
 
 
 def _plan(df) -> str:
@@ -35,8 +36,11 @@ def test_reports_read_violations_once(spark, sf001):
         assert len(re.findall(r"FileScan parquet [^\n]*/violation\.parquet", plan)) == 1, name
 
 
-def test_choosing_versions_reads_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.inspections_by_state_month(spark, sf001))
-    read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<([^>]*)>", plan)[1]))
-    assert read == {"activity_nr", "load_dt", "case_mod_date", "close_case_date", "site_state", "estab_name", "site_address",
-                    "site_zip", "open_date", "safety_hlth", "nr_in_estab"}
+def test_choosing_versions_reads_only_columns_that_can_decide(spark, sf001):
+    def read(df):
+        return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<([^>]*)>", _plan(df))[1]))
+
+    dates = {"activity_nr", "load_dt", "case_mod_date", "close_case_date"}
+    assert read(jobs.latest_inspection_versions(spark, sf001)) == dates
+    # the opening date comes late in the order, so all columns before it can decide
+    assert read(jobs.inspections_by_state_month(spark, sf001)) == dates | set(INSPECTION_TIES) - {"source_shard"}
