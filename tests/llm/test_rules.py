@@ -48,6 +48,24 @@ def test_license_notices(spark, odd_documents):
     assert licenses.find_licenses(odd_documents).where("license is not null").count() == 0
 
 
+def test_license_texts_inside_other_text(spark):
+    known = licenses.known_texts()
+    mit = next(t for t in known["MIT"] if t.startswith("Permission"))
+    header = next(t for t in known["GPL-3.0"] if t.startswith("This program")).split()
+    comment = "/*\n" + "".join(f" * {' '.join(header[i:i + 9])}\n" for i in range(0, len(header), 9)) + " */\nint main() { return 0; }"
+    see = "Released under the MIT License. See the LICENSE file in the project root for details."
+    rows = [("text", f"Some words first.\nCopyright (c) 2020 A. Body\n{mit}\nand more words after it"), ("comment", comment), ("see", see),
+            ("reserved", "A story.\nAll rights reserved."), ("nc", "Licensed under CC BY-NC 4.0."),
+            ("two", f"{comment}\n{see}"), *[(name, texts[-2]) for name, texts in known.items() if len(texts) > 1 and len(texts[-2]) > 500]]
+    found = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert [found[k].license for k in ("text", "comment", "see", "reserved", "nc")] == [
+        "MIT", "GPL-3.0", "MIT", licenses.RESERVED, "CC-BY-NC-4.0"]
+    assert found["see"].licenses[0].passage == "Released under the MIT License."
+    assert {m.license for m in found["two"].licenses} == {"GPL-3.0", "MIT"}
+    full = [k for k in found if k in known]
+    assert len(full) == 22 and all(found[k].license == k and found[k].dice == 1.0 for k in full)
+
+
 def test_longest_repeats_equal_brute_force():
     rng = np.random.default_rng(0)
     for _ in range(40):
