@@ -24,8 +24,10 @@ FORMS = {
 }
 #: What a text must contain for a form to be looked for.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: A word behind a colon, equals or number sign, and the label before it.
-VALUE = r"(?<=[:=#]|[:=#] )[^\s:=#]\S*+"
+#: A word, or groups of digits joined by blanks, dots, dashes, slashes or brackets, behind a colon,
+#: equals or number sign, and the label before it.
+VALUE = (r"(?<=[:=#]|[:=#] )(?:[+(]{0,2}+[0-9]++(?:(?: - |\)?[ ./-]?\(?)[0-9]++(?![:=#]))*+"
+         r"|[^\s:=#])\S*+")
 LABEL = r"([^\s:=#]+ ?[:=#]+) ?$"
 #: Matches whose places are worked out together.
 PART = 500

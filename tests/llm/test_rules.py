@@ -40,6 +40,16 @@ def test_labels_lead_to_unseen_forms(spark):
     assert (texts[3], texts[10], texts[11]) == ("Mail: [EMAIL] ok", "Mail: [EMAIL], ok", "Page: 12 ok")
 
 
+def test_values_run_on_over_groups_of_digits(spark):
+    # made-up numbers
+    forms = ["030 1234 5678", "(030) 1234-5678", "030 - 12 34 56", "030/1234.5678", "0301234567"]
+    rows = [(i, f"Tel: +49 30 12345{i:02} ok") for i in range(20)] + [(20 + i, f"Tel: {form}, ok") for i, form in enumerate(forms)]
+    rows += [(30, "Tel: 030 1234 Room: 5 ok"), (31, "Tel: " + "1 2" * 20_000)]
+    texts = {r.doc_id: r.text for r in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [texts[20 + i] for i in range(len(forms))] == ["Tel: [PHONE], ok"] * len(forms)
+    assert (texts[30], texts[31]) == ("Tel: [PHONE] Room: 5 ok", "Tel: [PHONE]")
+
+
 def test_license_notices(spark, odd_documents):
     rows = [(0, "Some code.\nReleased under the MIT license\nmore"), (1, "licensed under the apache license, version 2.0!"),
             (2, "The driver showed a licence."), (3, None)]
