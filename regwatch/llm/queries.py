@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regwatch.llm import (bpe, exact_dedup, jaccard_join, language, language_model, licenses, packing,
-                          repetition, toxicity)
+                          repetition, simhash_join, toxicity)
 from regwatch.llm import personal_data as pii
 
 
@@ -82,3 +82,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licence notices in every document."""
     return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose fingerprints differ in at most four bits."""
+    return simhash_join.near_copies(table(spark, data_dir, "documents")).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
