@@ -16,9 +16,13 @@ Everything is a native expression: no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from regwatch.functions.binding import bind
+
 # Prefix of state rule citations.
 STATE_PREFIX = "OAR "
 # Packed federal code: part, section, then letter, number, roman, subletter, subnumber.
@@ -66,16 +70,15 @@ def _after_state_step(standard, legacy: bool) -> Column:
 _SEP = "\u001f"
 
 
-def _federal_groups(s: Column) -> list[Column]:
-    """The seven groups of ``FEDERAL_PATTERN`` ('' when absent) from one regex evaluation:
-    the match is rewritten to its groups joined by a separator, then split."""
+def _with_federal_groups(s: Column, parsed: Callable[[list[Column]], Column], otherwise: Column) -> Column:
+    """``parsed`` of the seven groups of ``FEDERAL_PATTERN`` ('' when absent), or ``otherwise`` where it
+    does not match. The pattern runs once: its match is replaced by the groups with a separator."""
     joined = F.regexp_replace(s, FEDERAL_PATTERN, _SEP.join(f"${i}" for i in range(1, 8)))
-    parts = F.split(joined, _SEP)
-    return [F.coalesce(F.get(parts, i), F.lit("")) for i in range(7)]
+    return bind(joined, lambda j: F.when(j == s, otherwise).otherwise(
+        bind(F.split(j, _SEP), lambda parts: parsed([F.get(parts, i) for i in range(7)]))))
 
 
-def _federal_form(s: Column, legacy: bool) -> Column:
-    g = _federal_groups(s)
+def _federal_form(g: list[Column], legacy: bool) -> Column:
     part, section, letter, number, roman, subletter, subnumber = g
     if legacy:
         section_v = F.trim(_strip_zeros_both_ends(section))
@@ -96,27 +99,23 @@ def _federal_form(s: Column, legacy: bool) -> Column:
 
 def normalize_citation(standard, legacy: bool = False) -> Column:
     """Dotted paragraph key of a cited code (see the module docstring for the grammar)."""
-    s = _after_state_step(standard, legacy)
-    return (
-        F.when(s.isNull(), F.lit(None).cast("string"))
-        .when(s.rlike(FEDERAL_PATTERN), _federal_form(s, legacy))
-        .when(s.rlike(FALLBACK_PATTERN), F.replace(s, F.lit(" "), F.lit("")))
-        .otherwise(s)
-    )
+    def key(s: Column) -> Column:
+        other = F.when(s.rlike(FALLBACK_PATTERN), F.replace(s, F.lit(" "), F.lit(""))).otherwise(s)
+        return _with_federal_groups(s, lambda groups: _federal_form(groups, legacy), other)
+
+    return bind(_after_state_step(standard, legacy), key)
 
 
 def citation_shape(standard) -> Column:
     """Shape of a cited code: 'null', 'state', 'federal_N' (N parsed parts), 'fallback' or 'other'."""
     raw = _col(standard)
-    s = _after_state_step(raw, False)
-    parts = sum((g != "").cast("int") for g in _federal_groups(s))
-    return (
-        F.when(raw.isNull(), F.lit("null"))
-        .when(raw.startswith(STATE_PREFIX), F.lit("state"))
-        .when(s.rlike(FEDERAL_PATTERN), F.concat(F.lit("federal_"), parts.cast("string")))
-        .when(s.rlike(FALLBACK_PATTERN), F.lit("fallback"))
-        .otherwise(F.lit("other"))
-    )
+
+    def federal(groups: list[Column]) -> Column:
+        return F.concat(F.lit("federal_"), sum((g != "").cast("int") for g in groups).cast("string"))
+
+    other = F.when(raw.rlike(FALLBACK_PATTERN), F.lit("fallback")).otherwise(F.lit("other"))
+    return F.when(raw.isNull(), F.lit("null")).when(raw.startswith(STATE_PREFIX), F.lit("state")).otherwise(
+        _with_federal_groups(raw, federal, other))
 
 
 def citation_kind(standard) -> Column:

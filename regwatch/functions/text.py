@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from regwatch.functions.binding import bind
+
 # Named character references decoded by ``decode_entities`` (name -> character).
 # &nbsp; becomes a plain space on purpose: cleaned text never carries U+00A0.
 NAMED_ENTITIES = {
@@ -66,6 +68,33 @@ def strip_tags(c) -> Column:
     return F.regexp_replace(_col(c), r"(?s)<[^>]*>", "")
 
 
+def div_contents(html, opening: str) -> Column:
+    """What stands between the tags of every div whose opening tag matches ``opening``, in page order.
+
+    Each div ends at its own closing tag, or with the page if it is never closed. Markup inside
+    scripts, styles and comments does not count. The page is cut before each div tag, and the depth
+    after each piece tells which closing tag belongs to which div.
+    """
+    quiet = F.regexp_replace(_col(html), r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>", "")
+
+    def contents(pieces: Column) -> Column:
+        def step(piece: Column) -> Column:
+            return F.when(piece.rlike(r"(?i)^</div\s*>"), -1).when(piece.rlike(r"(?i)^<div\b"), 1).otherwise(0)
+
+        depths = F.aggregate(pieces, F.array(F.lit(0)), lambda depths, piece: F.array_append(depths, F.element_at(depths, -1) + step(piece)))
+
+        def content(depths: Column, i: Column) -> Column:
+            later = F.slice(depths, i + 3, F.size(depths))
+            closing = F.array_position(F.transform(later, lambda d: d < F.get(depths, i + 1)), True).cast("int")
+            inside = F.array_join(F.slice(pieces, i + 1, F.when(closing > 0, closing).otherwise(F.size(pieces))), "")
+            return F.regexp_replace(inside, r"^<[^>]*>", "")
+
+        starts = F.filter(F.transform(pieces, lambda piece, i: F.when(piece.rlike(opening), i)), lambda i: i.isNotNull())
+        return bind(depths, lambda depths: F.transform(starts, lambda i: content(depths, i)))
+
+    return bind(F.split(quiet, r"(?i)(?=<div\b)|(?=</div\s*>)"), contents)
+
+
 def decode_entities(c) -> Column:
     """Decode character references: the named ones above and decimal / hex numeric ones.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regwatch.functions.text import clean_html_text, page_text
+from regwatch.functions.text import clean_html_text, div_contents, page_text
 from regwatch.functions.urls import extract_hrefs, resolve_url, without_fragment
 
 # Start page of the federal rule index and the federal parts it lists.
@@ -23,7 +23,7 @@ RULE_LINK_EXCLUDE = r"App[A-Z]"
 HEADER_LIST_PATTERN = r"""(?is)<ul\s(?:[^>]*?\s)?class\s*=\s*(["'])bulleted-list-header node-header\1[^>]*>(.*?)</ul\s*>"""
 HEADER_FIELDS = ["part_number", "part_title", "subpart", "subpart_title", "standard_number", "standard_title"]
 # Paragraph blocks of a federal rule page and where their id and text come from.
-PARAGRAPH_BLOCK_SPLIT = r"""(?i)<div\s(?:[^>]*?\s)?class\s*=\s*["']field--item["'][^>]*>"""
+PARAGRAPH_BLOCK = r"""(?i)^<div\s(?:[^>]*?\s)?class\s*=\s*["']field--item["'][^>]*>"""
 STANDARD_LINK_PATTERN = (
     r"""(?is)<div\s+class\s*=\s*["']paragraph paragraph--type--regulations-standard-number """
     r"""paragraph--view-mode--default["'][^>]*>.*?<a\s[^>]*?href\s*=\s*["']/laws-regs/interlinking/standards/([^"']*)["']"""
@@ -33,7 +33,7 @@ HEADING_TEXT_PATTERN = r"(?is)<strong><em>(.*?)</em></strong>"
 BODY_TEXT_PATTERN = r"""(?is)<div\s+class\s*=\s*["']standard-paragraph-body-p["'][^>]*>(.*?)</div>"""
 # State division pages: url suffix, rule sections, their titles and table rows.
 DIVISION_URL_PATTERN = r"division-([1-6])\.html$"
-SECTION_SPLIT = r"""(?i)<div\s+class\s*=\s*["']anchor rule-section["']\s*>"""
+SECTION = r"""(?i)^<div\s+class\s*=\s*["']anchor rule-section["']\s*>"""
 SECTION_TITLE_PATTERN = r"""(?is)<h4\s+class\s*=\s*["']text-green["']\s*>(.*?)<br"""
 ANY_ROW_PATTERN = r"(?is)<tr\b[^>]*>"
 PLAIN_ROW_PATTERN = r"(?is)<tr>(.*?)</tr>"
@@ -100,9 +100,8 @@ def header_items(html) -> F.Column:
 
 
 def paragraph_blocks(html) -> F.Column:
-    """The page cut at each ``field--item`` div: one string per block, in page order."""
-    h = F.col(html) if isinstance(html, str) else html
-    return F.slice(F.split(h, PARAGRAPH_BLOCK_SPLIT), 2, 1_000_000_000)
+    """The content of each ``field--item`` div, in page order; one inside another is in both."""
+    return div_contents(html, PARAGRAPH_BLOCK)
 
 
 def paragraph_id(block: F.Column) -> F.Column:
@@ -161,7 +160,7 @@ def rejected_rule_pages(pages: DataFrame, rule_links: DataFrame) -> DataFrame:
 def rule_paragraphs(pages: DataFrame) -> DataFrame:
     """(url, pos, standard_paragraph, paragraph_text) for every identified paragraph block.
 
-    The page is cut at each ``field--item`` div; ``pos`` is the block's 0-based order. The id
+    A block is a ``field--item`` div up to its own closing tag; ``pos`` is its 0-based order. The id
     is the interlinking path of the standard-number link, else the first span id; the text is
     the ``<strong><em>`` heading, else the paragraph body, cleaned.
     """
@@ -191,7 +190,7 @@ def state_division_headings(pages: DataFrame) -> DataFrame:
 def state_rule_sections(pages: DataFrame) -> DataFrame:
     """(url, pos, standard_title, rows, section): each rule section of each division page."""
     sections = division_pages(pages).select(
-        "url", F.posexplode(F.slice(F.split("html", SECTION_SPLIT), 2, 1_000_000_000)).alias("pos", "section")
+        "url", F.posexplode(div_contents("html", SECTION)).alias("pos", "section")
     )
     title = F.when(F.col("section").rlike(SECTION_TITLE_PATTERN),
                    clean_html_text(F.regexp_extract("section", SECTION_TITLE_PATTERN, 1)))

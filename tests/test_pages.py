@@ -133,3 +133,18 @@ def test_federal_rules_agree_with_headers_and_paragraphs(spark, sf001):
     got = sorted((r.url, r.standard_paragraph, r.paragraph_text, r.standard_title) for r in fed.collect())
     assert got == expected
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in P.rejected_rule_pages(p, links).collect())
+
+
+def test_divs_end_at_their_own_closing_tag(spark):
+    # made-up pages: a block inside another, markup in a script, and a table after the last section
+    item = '<div class="field--item">'
+    page = (f'<div>{item}<span id="a"></span>{item}<span id="b"></span><strong><em>Inner</em></strong></div><em>x</em></div></div>'
+            f'<script>"{item}"</script><p><span id="c"></span></p>{item}<span id="d"></span><div><div class="standard-paragraph-body-p">Last</div>')
+    found = P.rule_paragraphs(spark.createDataFrame([("u", page)], "url string, html string")).orderBy("pos").collect()
+    assert [(r.pos, r.standard_paragraph, r.paragraph_text) for r in found] == [(0, "a", "Inner"), (1, "b", "Inner"), (2, "d", "Last")]
+
+    row = "<table><tr><td>437-00{}</td><td>Text</td></tr></table>"
+    division = f'<h2>D</h2><DIV class="anchor rule-section"><div><h4 class="text-green">One<br></h4></div>{row.format(1)}</DIV>{row.format(2)}'
+    stored = spark.createDataFrame([("https://x/division-1.html", "2021", division)], "url string, fetched_at string, html string")
+    assert [(r.pos, r.standard_title, r.rows) for r in P.state_rule_sections(stored).collect()] == [(0, "One", 1)]
+    assert [r.standard_number for r in P.state_rule_rows(stored).collect()] == ["437-001"]
