@@ -3,12 +3,14 @@
 import datetime as dt
 import zipfile
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regwatch.operators.versions import merge_violations
 from regwatch.plans.archives import consolidate_archives
 from regwatch.plans.reports import replay_bookmark_runs
 from regwatch.sources.state import read_current
+from regwatch.sources.zipped import read_members
 
 D = dt.date
 
@@ -32,6 +34,8 @@ def test_archives_become_one_table_per_dataset(spark, tmp_path):
     result = consolidate_archives(spark, manifest, schemas, "2022-01-19", str(tmp_path / "out"))
     assert result["skipped"] == ["violation"]
     assert {name: day for name, (_, day) in result["written"].items()} == {"inspection": D(2022, 1, 19), "accident": D(2022, 1, 18)}
+    members = [path for path, in today]
+    assert read_members(spark, members, schemas["inspection"]).select(F.spark_partition_id()).distinct().count() == len(members)
     read = {name: sorted(map(tuple, read_current(spark, str(tmp_path / "out" / name)).collect())) for name in result["written"]}
     assert read == {"inspection": [(1, "Ann"), (1, "Ann"), (2, "Bo")], "accident": [("007",)]}
 
