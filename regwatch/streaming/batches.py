@@ -37,7 +37,7 @@ def read_batches(spark: SparkSession, base: str, before: int | None = None) -> D
     data = spark.read.parquet(base)
     if before is not None:
         data = data.where(F.col("batch_id") < before)
-    return data.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return data.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
