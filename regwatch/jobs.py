@@ -14,7 +14,11 @@ from regwatch.functions.citations import normalize_citation, state_key
 from regwatch.operators import accidents, bookmark, geocode, narratives, pages, penalties, profiles, quality
 from regwatch.operators import rules, scope, sketches, versions
 from regwatch.operators.clusters import establishment_clusters as _establishment_clusters
+from regwatch.operators.changes import changes_between
+from regwatch.operators.grid import enforcement_map_grid as _map_grid
+from regwatch.operators.timelines import case_timelines
 from regwatch.plans import consolidate, reports
+from regwatch.plans.rule_tables import store_federal_rules, store_state_rules
 from regwatch.session import scratch_path
 from regwatch.sources import snapshots
 from regwatch.sources.state import write_bookmark
@@ -29,10 +33,12 @@ RUN_DATE = "2022-01-20"
 
 def consolidate_enforcement_datasets(spark: SparkSession, data_dir: str, run_date=RUN_DATE,
                                      short_history: bool = False) -> DataFrame:
-    """Rows per consolidated dataset for the run date (datasets without a snapshot absent)."""
+    """Write one consolidated table per dataset with a snapshot for the run date, and return the rows
+    of each."""
     t = Tables(spark, data_dir)
     datasets = {name: t.get(name) for name in RECORD_DATASETS}
-    return consolidate.consolidation_counts(t.landed_files, datasets, run_date, short_history)
+    return consolidate.stored_counts(spark, consolidate.run_consolidation(
+        spark, t.landed_files, datasets, run_date, scratch_path(spark, "consolidated"), short_history))
 
 
 def select_latest_snapshots(spark: SparkSession, data_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -52,6 +58,11 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_gaps(Tables(spark, data_dir).landed_files)
 
 
+def snapshot_size_anomalies(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
+    """Landed members whose size differs sharply from those of the days around."""
+    return snapshots.snapshot_size_anomalies(Tables(spark, data_dir).landed_files, factor)
+
+
 # ---------------------------------------------------------------- citation codes
 
 def normalize_citation_codes(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
@@ -147,13 +158,13 @@ def violation_counts_per_inspection(spark: SparkSession, data_dir: str, state: s
 # ---------------------------------------------------------------- rules
 
 def build_federal_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The federal rule table built from the stored rule pages."""
-    return rules.build_federal_rules(Tables(spark, data_dir).rule_pages)[0]
+    """The federal rule table built from the stored rule pages, stored with the rejected pages."""
+    return store_federal_rules(Tables(spark, data_dir).rule_pages, scratch_path(spark, "rules")).select(*rules.RULE_COLUMNS)
 
 
 def build_state_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state rule table built from the stored division pages."""
-    return rules.build_state_rules(Tables(spark, data_dir).rule_pages)
+    """The state rule table built from the stored division pages, and stored."""
+    return store_state_rules(Tables(spark, data_dir).rule_pages, scratch_path(spark, "rules")).select(*rules.RULE_COLUMNS)
 
 
 def combined_rule_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,15 +274,21 @@ def geocode_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_violation_report(spark: SparkSession, data_dir: str, state: str = STATE, opened_after=OPENED_AFTER) -> DataFrame:
-    """Recent in-state violations with narrative, key and rule description."""
+    """Recent in-state violations with narrative, key and rule description, stored as the latest report."""
     t = Tables(spark, data_dir)
-    return reports.state_violation_report(t.inspection, t.violation, t.violation_gen_duty_std,
-                                          rules.combined_rule_lookup(t.rule_pages), state, opened_after)
+    return spark.read.parquet(reports.run_violation_report(
+        t.inspection, t.violation, t.violation_gen_duty_std, rules.combined_rule_lookup(t.rule_pages),
+        f"{scratch_path(spark, 'violation-report')}/latest_violations", state, opened_after))
 
 
 def state_inspection_report(spark: SparkSession, data_dir: str, state: str = STATE, opened_after=OPENED_AFTER) -> DataFrame:
-    """Recent in-state inspections with violation counts and locations (first run)."""
+    """Recent in-state inspections with violation counts and locations: a first run, which stores the
+    report, the location history and the bookmark."""
     t = Tables(spark, data_dir)
+    result = reports.run_inspection_report(spark, t.inspection, t.violation, t.gazetteer, scratch_path(spark, "inspection-report"),
+                                           state, opened_after)
+    if result["processed"]:
+        return spark.read.parquet(result["latest_inspections"])
     return reports.state_inspection_report(t.inspection, t.violation, t.gazetteer, state, opened_after)
 
 
@@ -279,7 +296,8 @@ def export_sentinel_fill(spark: SparkSession, data_dir: str, state: str = STATE,
     """The inspection report exported with '-1' in place of every missing value."""
     from regwatch.plans.export import sentinel_fill
 
-    report = state_inspection_report(spark, data_dir, state, opened_after)
+    t = Tables(spark, data_dir)
+    report = reports.state_inspection_report(t.inspection, t.violation, t.gazetteer, state, opened_after)
     return sentinel_fill(report.select("activity_nr", "site_address", "site_zip", "violations", "latitude", "longitude"))
 
 
@@ -505,3 +523,39 @@ def inspection_to_accident_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return accidents.inspection_to_accident_lag(t.accident_injury, t.accident,
                                                 versions.latest_inspection_versions(t.inspection, ["site_state", "open_date"]))
+
+
+def changes_since_last_download(spark: SparkSession, data_dir: str, since: str = "2019-12-31", until: str = "2020-12-31") -> DataFrame:
+    """Inspections that changed between two downloads, with their new citations and penalty events."""
+    t = Tables(spark, data_dir)
+    return changes_between(t.inspection, t.violation, t.violation_event, since, until)
+
+
+def enforcement_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located inspections, citations, penalties and deaths per eighth of a degree."""
+    t = Tables(spark, data_dir)
+    return _map_grid(geocode.geocode_inspections(t.inspection, t.gazetteer), penalty_totals_per_inspection(spark, data_dir), t.accident_injury)
+
+
+def inspection_case_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated events of every inspection case, numbered."""
+    t = Tables(spark, data_dir)
+    return case_timelines(versions.latest_inspection_versions(t.inspection, ["open_date", "close_case_date"]),
+                          versions.latest_violation_versions(t.violation, ["issuance_date", "abate_date", "initial_penalty"]),
+                          t.violation_event, t.accident, t.accident_injury)
+
+
+def employer_enforcement_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per employer: inspections, citations, penalties, injuries and the rule cited most."""
+    t = Tables(spark, data_dir)
+    return profiles.employer_profiles(versions.latest_inspection_versions(t.inspection, ["estab_name", "site_state", "open_date"]),
+                                      versions.latest_violation_versions(t.violation, ["standard", "viol_type", "current_penalty"]),
+                                      t.accident_injury)
+
+
+def accident_investigation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accident with its narrative, its victims, and what its inspections cited."""
+    t = Tables(spark, data_dir)
+    return accidents.accident_investigations(t.accident, narratives.accident_abstracts(t.accident_abstract), t.accident_injury,
+                                             versions.latest_inspection_versions(t.inspection, ["site_state"]),
+                                             versions.latest_violation_versions(t.violation, ["standard", "current_penalty"]))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regwatch.functions.addresses import clean_state
+from regwatch.operators.rules import with_rule_key
+
 
 def injuries_per_inspection(injury: DataFrame, accident: DataFrame, inspections: DataFrame) -> DataFrame:
     """Per related inspection: injured, fatal, accidents, fatal accidents, state and open date."""
@@ -40,8 +43,6 @@ def inspection_to_accident_lag(injury: DataFrame, accident: DataFrame, inspectio
     """Per cleaned state of the inspection and year of the accident: linked (accident,
     inspection) pairs, mean and largest days from the accident to the inspection's opening,
     and how many opened within seven days."""
-    from regwatch.functions.addresses import clean_state
-
     pairs = injury.where(F.col("rel_insp_nr").isNotNull()).select(
         "summary_nr", F.col("rel_insp_nr").alias("activity_nr")).distinct()
     dated = pairs.join(accident.select("summary_nr", "event_date"), "summary_nr").join(
@@ -55,3 +56,29 @@ def inspection_to_accident_lag(injury: DataFrame, accident: DataFrame, inspectio
         F.max(lag).alias("max_lag_days"),
         F.count(F.when(lag <= 7, 1)).alias("within_week"),
     )
+
+
+def accident_investigations(accident: DataFrame, abstracts: DataFrame, injury: DataFrame, inspections: DataFrame,
+                            violations: DataFrame) -> DataFrame:
+    """One row per accident: its narrative and victims, and what its inspections found.
+
+    ``inspections`` and ``violations`` hold the versions in force, ``abstracts`` one text per accident. An
+    inspection that followed several accidents counts for each of them, but its citations are summed
+    once before they are attached. ``state`` is that of the smallest related inspection id; ``rules`` lists
+    the distinct cited paragraphs in order.
+    """
+    victims = injury.groupBy("summary_nr").agg(
+        F.count(F.lit(1)).alias("injured"), F.count_if(F.col("degree_of_inj") == 1).alias("killed"),
+        F.count_distinct("rel_insp_nr").alias("inspections"), F.min("rel_insp_nr").alias("activity_nr"))
+    states = inspections.select("activity_nr", clean_state("site_state").alias("state"))
+    related = injury.where("rel_insp_nr is not null").select("summary_nr", F.col("rel_insp_nr").alias("activity_nr")).distinct()
+    per_code = violations.join(related.select("activity_nr"), "activity_nr", "left_semi").groupBy("activity_nr", "standard").agg(
+        F.count(F.lit(1)).alias("citations"), F.sum("current_penalty").alias("penalty"))
+    found = related.join(with_rule_key(per_code), "activity_nr").groupBy("summary_nr").agg(
+        F.sum("citations").alias("citations"), F.sum("penalty").alias("penalty"), F.sort_array(F.collect_set("standard_paragraph")).alias("rules"))
+    joined = accident.select("summary_nr", "event_date", "fatality").join(abstracts.select("summary_nr", "abstract"), "summary_nr", "left").join(
+        victims, "summary_nr", "left").join(states, "activity_nr", "left").join(found, "summary_nr", "left")
+    return joined.select(
+        "summary_nr", "event_date", F.col("fatality").eqNullSafe("X").alias("fatal"), "abstract",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("injured", "killed", "inspections")], "state", F.coalesce("citations", F.lit(0)).alias("citations"),
+        F.coalesce("penalty", F.lit(0.0)).alias("penalty"), F.coalesce("rules", F.array().cast("array<string>")).alias("rules"))

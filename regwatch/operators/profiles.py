@@ -85,6 +85,33 @@ def repeat_offender_establishments(inspection: DataFrame, violation: DataFrame)
     ).where(F.col("inspections") >= 2)
 
 
+def employer_profiles(inspections: DataFrame, violations: DataFrame, injury: DataFrame) -> DataFrame:
+    """One row per employer, that is, normalised name and state: inspections, citations by severity,
+    current penalties, injured and killed people, and the rule cited most (ties by the smallest key).
+
+    ``inspections`` and ``violations`` hold the versions in force. Violations are summed per employer and rule
+    before anything is joined to them, so that injuries and citations do not multiply each other.
+    """
+    employers = establishment_key(inspections).select("activity_nr", "estab_key", "state", "open_date")
+    hurt = injury.where("rel_insp_nr is not null").groupBy(F.col("rel_insp_nr").alias("activity_nr")).agg(
+        F.count(F.lit(1)).alias("injured"), F.count_if(F.col("degree_of_inj") == 1).alias("fatal"))
+    cases = employers.join(hurt, "activity_nr", "left").groupBy("estab_key", "state").agg(
+        F.count(F.lit(1)).alias("inspections"), F.min("open_date").alias("first_open"), F.max("open_date").alias("last_open"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("injured", "fatal")])
+
+    sums = ["citations", "serious", "willful", "repeat", "current_total"]
+    per_code = violations.groupBy("activity_nr", "standard").agg(F.count(F.lit(1)).alias("citations"), *[
+        F.count_if(F.col("viol_type") == kind).alias(c) for c, kind in (("serious", "S"), ("willful", "W"), ("repeat", "R"))], F.sum(
+        "current_penalty").alias("current_total"))
+    per_rule = with_rule_key(per_code).join(employers, "activity_nr").groupBy("estab_key", "state", "standard_paragraph").agg(
+        *[F.sum(c).alias(c) for c in sums])
+    most = F.min(F.when(F.col("standard_paragraph").isNotNull(), F.struct((-F.col("citations")).alias("n"), "standard_paragraph")))
+    cited = per_rule.groupBy("estab_key", "state").agg(*[F.sum(c).alias(c) for c in sums], most["standard_paragraph"].alias("top_rule"))
+    return cases.join(cited, ["estab_key", "state"], "left").select(
+        "estab_key", "state", "inspections", "first_open", "last_open", *[F.coalesce(c, F.lit(0)).alias(c) for c in sums],
+        "injured", "fatal", "top_rule")
+
+
 def violations_by_industry_sector(inspections: DataFrame, violations: DataFrame) -> DataFrame:
     """Per two-digit industry sector (first two characters of the trimmed NAICS code) and year
     of opening: inspections, violations, serious violations and current penalty total.

@@ -54,18 +54,22 @@ def pick_one_per_key(df: DataFrame, keys: list[str], order: dict[str, Column], c
         *keys, *[F.col("_w")[c].alias(c) for c in wanted], *([count_as] if count_as else []))
 
 
-def latest_inspection_versions(inspection: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per activity_nr: greatest load_dt, then case_mod_date, then close_case_date
-    (nulls lowest), then the smallest of ``INSPECTION_TIES``, one after the other.
-    ``columns`` names those to return besides the id (default: all).
-    ``versions`` counts the input rows of the id, exact copies included."""
-    order = {
+def inspection_version_order() -> dict[str, Column]:
+    """The sort keys, smallest first, that decide between versions of an inspection."""
+    return {
         "load_dt": _desc_nulls_lowest(F.col("load_dt"), "timestamp"),
         "case_mod_date": _desc_nulls_lowest(F.col("case_mod_date"), "date"),
         "close_case_date": _desc_nulls_lowest(F.col("close_case_date"), "date"),
         **{c: F.col(c) for c in INSPECTION_TIES},
     }
-    return pick_one_per_key(inspection.where(F.col("activity_nr").isNotNull()), ["activity_nr"], order, columns,
+
+
+def latest_inspection_versions(inspection: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per activity_nr: greatest load_dt, then case_mod_date, then close_case_date
+    (nulls lowest), then the smallest of ``INSPECTION_TIES``, one after the other.
+    ``columns`` names those to return besides the id (default: all).
+    ``versions`` counts the input rows of the id, exact copies included."""
+    return pick_one_per_key(inspection.where(F.col("activity_nr").isNotNull()), ["activity_nr"], inspection_version_order(), columns,
                             count_as="versions")
 
 

@@ -20,22 +20,6 @@ def consolidated_dataset(name: str, records: DataFrame, short_history: bool = Fa
     return records
 
 
-def consolidation_counts(manifest: DataFrame, datasets: dict[str, DataFrame], run_date,
-                         short_history: bool = False) -> DataFrame:
-    """(dataset, rows) for every dataset that has a snapshot on ``run_date`` or the day before.
-
-    A dataset without a snapshot is absent. The count of each dataset is an independent
-    aggregate; the union runs them as one job.
-    """
-    chosen = select_latest_snapshots(manifest, run_date).select("dataset").distinct()
-    counts = [
-        consolidated_dataset(name, df, short_history).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("dataset"), "rows")
-        for name, df in datasets.items()
-    ]
-    return reduce(DataFrame.unionByName, counts).join(chosen, "dataset", "left_semi")
-
-
 def run_consolidation(spark: SparkSession, manifest: DataFrame, datasets: dict[str, DataFrame], run_date,
                       out_dir: str, short_history: bool = False) -> dict:
     """Write a new version of ``<out_dir>/<dataset>`` for each dataset with a snapshot (readers
@@ -51,3 +35,10 @@ def run_consolidation(spark: SparkSession, manifest: DataFrame, datasets: dict[s
             continue
         written[name] = write_version(consolidated_dataset(name, df, short_history), f"{out_dir.rstrip('/')}/{name}")
     return {"written": written, "skipped": skipped}
+
+
+def stored_counts(spark: SparkSession, consolidated: dict) -> DataFrame:
+    """(dataset, rows) of the tables that ``run_consolidation`` wrote; skipped datasets are absent."""
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+              for name, path in consolidated["written"].items()]
+    return reduce(DataFrame.unionByName, counts, spark.createDataFrame([], "dataset string, rows long"))

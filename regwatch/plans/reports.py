@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regwatch.functions.dates import before_utc_day_end
 from regwatch.operators.bookmark import after_bookmark, high_water_mark
 from regwatch.operators.geocode import append_new_locations, geocode_inspections
 from regwatch.operators.narratives import attach_narratives
@@ -99,7 +100,7 @@ def replay_bookmark_runs(spark: SparkSession, inspection: DataFrame, violation:
     rows = spark.createDataFrame([], "activity_nr long, run_date date, bookmark long, violations long, latitude double, longitude double")
     for day in run_dates:
         run_date = F.lit(day).cast("date")
-        seen = F.col("load_dt") < F.date_add(run_date, 1).cast("timestamp")
+        seen = before_utc_day_end("load_dt", run_date)
         result = run_inspection_report(spark, inspection.where(seen), violation.where(seen), gazetteer, out_dir, state, opened_after)
         if result["processed"]:
             report = spark.read.parquet(result["latest_inspections"]).dropDuplicates(["activity_nr"])

@@ -23,6 +23,8 @@ def duckdb_result(sql: str, data_dir: str, tables: list[str] | None = None):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
