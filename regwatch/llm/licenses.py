@@ -39,9 +39,6 @@ GNU_NOTICE = ("{} is free software: you can redistribute it and/or modify it und
               "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
 #: A statement that grants nothing; it is listed behind all licences.
 RESERVED = "all-rights-reserved"
-#: Only texts with one of these, which every known text has, are searched.
-MARKS = r"(?i)licen[sc]e|copyright|free\W+software|all\W+rights\W+reserved|hereby\W+granted|permission\W+is\W+granted"
-
 #: What starts a word; each piece of a text is a word with all that follows up to the next.
 WORD_START = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])"
 #: Comment marks that are words, at the start of a line.
@@ -137,15 +134,14 @@ def choose(found: Column) -> Column:
         F.exists(kept, lambda k: k["license"] == m["license"]), kept).otherwise(F.concat(kept, F.array(m))))
 
 
-def find_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = None, threshold: float = 0.8,
-                  marks: str = MARKS) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = None, threshold: float = 0.8) -> DataFrame:
     """(doc_id, licenses, license, dice) for every row.
 
     ``licenses`` lists each licence found once, with its best coefficient and the passage that
     reached it, best first, then by the longer known text, then by name. A passage counts for the
     licence that it matches best only. ``license`` and ``dice`` are the first one's, null without
     any, as for null and empty texts. ``notices`` holds the known texts by licence, by default
-    those of ``known_texts``; each must match ``marks``.
+    those of ``known_texts``.
     """
     spark = documents.sparkSession
     texts = [(i, k, t) for i, (k, t) in enumerate((k, t) for k, ts in (notices or known_texts()).items() for t in ts)]
@@ -180,7 +176,7 @@ def find_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = N
                 text.alias("text"), x["pairs"].alias("pairs"), held(x).alias("ids")))
 
     texts = F.array(F.regexp_replace("text", WORD_MARKS, ""))
-    near = documents.where(F.col("text").rlike(marks)).select(row, F.inline(F.filter(
+    near = documents.where("text is not null").select(row, F.inline(F.filter(
         F.flatten(F.transform(texts, compare)), lambda x: F.size(x["ids"]) > 0))).select(
         "row", "ids", "pairs", F.filter(F.split("text", WORD_START), lambda p: p.rlike(r"^[\p{L}\p{N}]")).alias("pieces"))
     path = scratch_path(spark, "licenses")

@@ -52,9 +52,10 @@ def test_values_run_on_over_groups_of_digits(spark):
 
 def test_license_notices(spark, odd_documents):
     rows = [(0, "Some code.\nReleased under the MIT license\nmore"), (1, "licensed under the apache license, version 2.0!"),
-            (2, "The driver showed a licence."), (3, None)]
+            (2, "The driver showed a licence."), (3, None), (4, "Data here are under CC BY 4.0, free to share."),
+            (5, "Data here are under CC BY 4.0, free to share. My driving license expired.")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r.license for r in found] == ["MIT", "Apache-2.0", None, None] and found[0].dice == 1.0
+    assert [r.license for r in found] == ["MIT", "Apache-2.0", None, None, "CC-BY-4.0", "CC-BY-4.0"] and found[0].dice == 1.0
     assert licenses.find_licenses(odd_documents).where("license is not null").count() == 0
 
 
