@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regwatch.llm.arrays import per_task, shingle_sets, sum_vectors, text_blocks, vector_blocks
@@ -105,8 +105,11 @@ def in_order(ngrams: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def rarest_ngrams(documents: DataFrame, levels, words: int, percent: int) -> DataFrame:
-    """(doc_id, ngram, size_place): the n-grams of each set that a similar set may meet first.
-    ``size_place`` is the set's size << 32 | how many n-grams come before."""
+    """(doc_id, ngram, size_reach): the n-grams of each set that a similar set may meet first.
+
+    ``size_reach`` is the set's size << 32 | its reach: the largest size that a similar set can have
+    if this n-gram is the first that both share. All n-grams before it are then lost for the overlap.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
@@ -115,28 +118,39 @@ def rarest_ngrams(documents: DataFrame, levels, words: int, percent: int) -> Dat
             prefix = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
             total = int(prefix.sum())
             place = np.arange(total) - np.repeat(np.cumsum(prefix) - prefix, prefix)
+            size = np.repeat(sizes, prefix)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), prefix))),
                 "ngram": np.concatenate([in_order(s, levels.value)[:p] for s, p in zip(sets, prefix)]),
-                "size_place": np.repeat(sizes << 32, prefix) | place})
+                "size_reach": size << 32 | (100 + percent) * (size - place) // percent - size})
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        emit, "doc_id long, ngram long, size_place long")
+        emit, "doc_id long, ngram long, size_reach long")
 
 
-def candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that share enough of their rarest n-grams, given a row (doc_id, size_place,
-    other, other_place) for each n-gram that two texts share.
+def size(column: str = "size_reach") -> Column:
+    return F.shiftright(column, 32)
 
-    All but a set's rarest n-grams number ceil(percent * size / 100) - 1. What two sets share beyond
-    the n-grams they meet in is at most that, for the larger of the two.
-    """
-    size, other = F.shiftright("size_place", 32), F.shiftright("other_place", 32)
-    low, high = F.least(size, other), F.greatest(size, other)
-    pairs = meetings.where(100 * low >= percent * high).groupBy(
-        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"), low.alias("low"), high.alias("high"))
-    most = F.col("met") + F.ceil(percent * F.col("high") / 100) - 1
-    return pairs.agg(F.count(F.lit(1)).alias("met")).where(most * (100 + percent) >= percent * (F.col("low") + F.col("high"))).select("a", "b")
+
+def reach(column: str = "size_reach") -> Column:
+    return F.col(column).bitwiseAND(F.lit((1 << 32) - 1))
+
+
+def in_reach(column: str, other: str) -> Column:
+    """Whether two sets that share an n-gram can be similar if it is the first they share."""
+    return (size(other) <= reach(column)) & (size(column) <= reach(other))
+
+
+def smallest_leader() -> Column:
+    """The size of the smallest set in a group that reaches sets of its own size. In two similar sets
+    the smaller one always does, so sets that do not reach this size have no partner here."""
+    return F.min(F.when(reach() >= size(), size()))
+
+
+def candidates(meetings: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of rows (doc_id, size_reach, other, other_reach) that can be similar."""
+    return meetings.where(in_reach("size_reach", "other_reach")).select(
+        F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 class PrefixTree:
@@ -227,40 +241,44 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
 
     frequent = F.col("ngram") >= (1 << LEVEL_BITS)
     lane = F.when(frequent, F.pmod(F.hash("doc_id"), F.lit(LANES))).otherwise(0)
-    group = Window.partitionBy("ngram", "lane").orderBy("size_place", "doc_id")
+    lanes = Window.partitionBy("ngram", "lane")
+    group = lanes.orderBy("size_reach", "doc_id")
     met = rarest_ngrams(documents, levels, words, percent).withColumn("lane", lane).select(
-        "*", F.lag(F.struct("doc_id", "size_place")).over(group).alias("before"),
+        "*", F.lag(F.struct("doc_id", "size_reach")).over(group).alias("before"),
         F.lead("doc_id").over(group).alias("after"),
-        F.first(F.struct("doc_id", "size_place")).over(group).alias("first"))
-    met.where(F.col("before").isNotNull() | F.col("after").isNotNull() | frequent).drop("after", "lane").write.parquet(f"{path}/met")
+        F.first(F.struct("doc_id", "size_reach")).over(group).alias("first"),
+        smallest_leader().over(lanes).alias("leader"))
+    several = F.col("before").isNotNull() | F.col("after").isNotNull()
+    met.where(frequent | several & (F.col("leader") <= reach())).drop("after", "lane", "leader").write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
 
     near = met.where("before is not null").select(
-        "doc_id", "size_place", F.explode(F.array_distinct(F.array("before", "first"))).alias("near")).select(
-        "doc_id", "size_place", F.col("near.doc_id").alias("other"), F.col("near.size_place").alias("other_place"))
-    links = linked(documents, sets, candidates(near.where("doc_id != other"), percent), levels, words, percent, f"{path}/neighbours")
-    met = met.select("doc_id", "ngram", "size_place")
+        "doc_id", "size_reach", F.explode(F.array_distinct(F.array("before", "first"))).alias("near")).select(
+        "doc_id", "size_reach", F.col("near.doc_id").alias("other"), F.col("near.size_reach").alias("other_reach"))
+    links = linked(documents, sets, candidates(near.where("doc_id != other")), levels, words, percent, f"{path}/neighbours")
+    met = met.select("doc_id", "ngram", "size_reach")
     groups = components(links, f"{path}/neighbours/components")
 
     for step in ("members", "others", "rest"):
         own = met.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        several = own.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        own = own.join(several.select("ngram"), "ngram")
+        open_groups = own.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"), smallest_leader().alias("leader"))
+        own = own.join(open_groups.where("low < high").select("ngram", "leader"), "ngram").where(F.col("leader") <= reach()).drop("leader")
         own.write.parquet(f"{path}/{step}-open")
         own = spark.read.parquet(f"{path}/{step}-open")
         # the same text stands for a component in most of the n-grams that the component shares
-        one = F.struct(F.xxhash64("doc_id", F.lit(step)).alias("mark"), "doc_id", "size_place")
+        one = F.struct(F.xxhash64("doc_id", F.lit(step)).alias("mark"), "doc_id", "size_reach")
         largest = own.groupBy("ngram", "component").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one")).groupBy("ngram").agg(
             F.max(F.struct("n", "component", "one")).alias("top"))
         small = own.join(largest.select("ngram", F.col("top.component").alias("top"), "top.one"), "ngram").where("component != top")
         if step != "rest":
-            both = small.select("doc_id", "size_place", F.col("one.doc_id").alias("other"), F.col("one.size_place").alias("other_place"))
+            both = small.select("doc_id", "size_reach", F.col("one.doc_id").alias("other"), F.col("one.size_reach").alias("other_reach"))
         else:
             # all pairs between components; the rows of the largest one are never paired among themselves
-            both = small.drop("one").join(own.select("ngram", F.col("doc_id").alias("other"), F.col("size_place").alias("other_place"),
-                                                     F.col("component").alias("other_component")), "ngram")
-            both = both.where("component != other_component and (other_component = top or doc_id < other)")
-        links = linked(documents, sets, candidates(both, percent), levels, words, percent, f"{path}/{step}")
+            others = own.select(F.col("ngram").alias("shared"), F.col("doc_id").alias("other"), F.col("size_reach").alias("other_reach"),
+                                F.col("component").alias("other_component"))
+            both = small.drop("one").join(others, (F.col("ngram") == F.col("shared")) & in_reach("size_reach", "other_reach") & F.expr(
+                "component != other_component and (other_component = top or doc_id < other)"))
+        links = linked(documents, sets, candidates(both), levels, words, percent, f"{path}/{step}")
         groups = components(groups.toDF("a", "b").unionByName(links), f"{path}/{step}/components")
 
     return sets.join(groups, "doc_id", "left").select(

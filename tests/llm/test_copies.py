@@ -59,6 +59,24 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows)
 
 
+def test_texts_that_share_a_passage_make_few_pairs(spark, monkeypatch):
+    # six tenths of each made-up text are a common passage, too little to link; the last four do link
+    passage = " ".join(f"common{i}" for i in range(64))
+    texts = [f"{passage} " + " ".join(f"own{n}x{i}" for i in range(40)) for n in range(2000)]
+    texts += [f"{passage} " + " ".join(f"near{i}" for i in range(36)) + f" last{n}" for n in range(4)]
+    counted, candidates = [], jaccard_join.candidates
+
+    def count(meetings):
+        pairs = candidates(meetings)
+        counted.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "candidates", count)
+    found = jaccard_join.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 2000) for i in range(2004)}
+    assert sum(counted) < 2 * len(texts)
+
+
 def test_components_of_chains_stars_and_random_links(spark, tmp_path):
     rng = random.Random(5)
     pairs = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(239, i) for i in range(200, 239)]
