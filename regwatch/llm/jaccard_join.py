@@ -33,6 +33,8 @@ from regwatch.session import scratch_path
 COUNTERS = 1 << 20
 #: The top bits of an ordered n-gram hold its frequency level.
 LEVEL_BITS = 58
+#: Chance hardly fills a place so far that its n-grams get this level.
+FREQUENT = 8
 #: A frequent n-gram's texts are compared in so many groups at first.
 LANES = 64
 #: Bits for each n-gram of a set in its bitmap, at least.
@@ -92,10 +94,11 @@ def may_link(sizes: np.ndarray, others: np.ndarray, bits: list[bytes], other_bit
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
-    """0 for places as full as chance makes them, more for each doubling beyond that."""
-    usual = counts.mean()
-    margin = 6 * np.sqrt(usual) + 10
-    return np.where(counts > usual + margin, 1 + np.log2(np.maximum(1, (counts - usual) / margin)), 0).astype(np.uint8)
+    """0 for places no fuller than the mean, one more for each usual deviation from it, and from
+    ``FREQUENT`` on one more for each doubling."""
+    above = (counts - counts.mean()) / (np.sqrt(counts.mean()) + 1)
+    return np.where(above < FREQUENT, np.ceil(np.maximum(above, 0)), np.minimum(
+        FREQUENT + np.log2(np.maximum(above, FREQUENT) / FREQUENT), 31)).astype(np.uint8)
 
 
 def in_order(ngrams: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -239,7 +242,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
     counts, sets = count_ngrams(documents, words, f"{path}/counts")
     levels = spark.sparkContext.broadcast(frequency_levels(counts))  # COUNTERS numbers, whatever the input
 
-    frequent = F.col("ngram") >= (1 << LEVEL_BITS)
+    frequent = F.col("ngram") >= (FREQUENT << LEVEL_BITS)
     lane = F.when(frequent, F.pmod(F.hash("doc_id"), F.lit(LANES))).otherwise(0)
     lanes = Window.partitionBy("ngram", "lane")
     group = lanes.orderBy("size_reach", "doc_id")
