@@ -3,7 +3,10 @@
 import re
 
 from regwatch import jobs
+from regwatch.operators.rules import combined_rule_lookup
 from regwatch.operators.versions import INSPECTION_TIES
+from regwatch.plans import reports
+from regwatch.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -11,6 +14,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _report(spark, name, data_dir):
+    """A job's result; of the two state reports, which the jobs store, the query that makes them."""
+    t = Tables(spark, data_dir)
+    if name == "state_violation_report":
+        return reports.state_violation_report(t.inspection, t.violation, t.violation_gen_duty_std, combined_rule_lookup(t.rule_pages))
+    if name == "state_inspection_report":
+        return reports.state_inspection_report(t.inspection, t.violation, t.gazetteer)
+    return getattr(jobs, name)(spark, data_dir)
+
+
 def test_scope_filters_are_pushed_to_the_scan(spark, sf001):
     plan = _plan(jobs.scope_state_inspections(spark, sf001))
     assert "PushedFilters: [IsNotNull(site_state), IsNotNull(open_date), EqualTo(site_state,OR)" in plan
@@ -18,7 +31,7 @@ def test_scope_filters_are_pushed_to_the_scan(spark, sf001):
 
 
 def test_violation_report_reads_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.state_violation_report(spark, sf001))
+    plan = _plan(_report(spark, "state_violation_report", sf001))
     assert "ReadSchema: struct<activity_nr:bigint,citation_id:string,standard:string,viol_type:string>" in plan
     assert "delete_flag" not in plan
 
@@ -26,13 +39,13 @@ def test_violation_report_reads_only_needed_columns(spark, sf001):
 def test_no_python_evaluation_in_batch_jobs(spark, sf001):
     for name in ["state_violation_report", "state_inspection_report", "describe_violations",
                  "latest_inspection_versions", "top_cited_standards_by_state_year", "page_plain_text"]:
-        plan = _plan(getattr(jobs, name)(spark, sf001))
+        plan = _plan(_report(spark, name, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
 def test_reports_read_violations_once(spark, sf001):
     for name in ["state_violation_report", "describe_violations", "attach_narratives"]:
-        plan = _plan(getattr(jobs, name)(spark, sf001))
+        plan = _plan(_report(spark, name, sf001))
         assert len(re.findall(r"FileScan parquet [^\n]*/violation\.parquet", plan)) == 1, name
 
 
