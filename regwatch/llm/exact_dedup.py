@@ -20,6 +20,8 @@ from regwatch.session import scratch_path
 
 #: Digests in one filter, on average.
 FILTER_KEYS = 100_000
+#: A group is large if it holds more than one row in so many.
+LARGE = 1000
 WHITE = " \t\n\x0b\x0c\r"
 
 
@@ -127,10 +129,12 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
 
 
 def different_texts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(digest) of pairs (digest, old_id, new_id) whose normalised texts differ in any byte."""
-    wanted = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("doc_id"))
-    texts = texts_of(documents, wanted).join(wanted, "doc_id").select("digest", normalised().alias("bytes"))
-    return texts.groupBy("digest").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a != b").select("digest")
+    """(digest) of pairs (digest, old_id, new_id) whose normalised texts differ in any byte. Of ids
+    with several texts, one that both sides have is enough."""
+    wanted = pairs.select("digest", F.posexplode(F.array("old_id", "new_id")).alias("side", "doc_id"))
+    texts = texts_of(documents, wanted).join(wanted, "doc_id").select("digest", "side", normalised().alias("bytes"))
+    sides = texts.groupBy("digest", "bytes").agg((F.min("side") < F.max("side")).alias("same"))
+    return sides.groupBy("digest").agg(F.max("same").alias("same")).where("not same").select("digest")
 
 
 def find_copies(documents: DataFrame) -> DataFrame:
@@ -153,26 +157,46 @@ def find_copies(documents: DataFrame) -> DataFrame:
     shards = 1 + max(snapshot.count(), arrived.count()) // FILTER_KEYS
     filters_of(snapshot, shards).write.parquet(f"{path}/filters")
     maybe = screen(arrived, spark.read.parquet(f"{path}/filters"), shards)
-    pairs = (arrived.join(maybe, "digest").select("digest", (-F.col("best.minus_id")).alias("new_id"))
-             .join(snapshot.select("digest", (-F.col("best.minus_id")).alias("old_id")), "digest"))
-    pairs.write.parquet(f"{path}/pairs")
-    different_texts(documents, spark.read.parquet(f"{path}/pairs")).withColumn("apart", F.lit(1)) \
-        .write.parquet(f"{path}/different")
-    apart = spark.read.parquet(f"{path}/different")
-
-    # equal digests of different texts would stay two groups
-    def own_group(rows: DataFrame) -> DataFrame:
-        return rows.join(apart, "digest", "left").withColumn(
-            "apart", F.when(F.col("apart").isNotNull(), F.col("batch")).otherwise(F.lit(-1)))
-
-    both = snapshot.withColumn("batch", F.lit(0).cast("long")).unionByName(arrived.withColumn("batch", F.lit(1).cast("long")))
-    groups = own_group(both).groupBy("digest", "apart").agg(F.sum("size").alias("group_size"), F.max("best").alias("best"))
-    return own_group(keys).join(groups, ["digest", "apart"]).select(
+    arrived.join(maybe, "digest").join(snapshot.toDF("digest", "old_size", "old_best"), "digest").write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    apart = different_texts(documents, met.select(
+        "digest", (-F.col("old_best.minus_id")).alias("old_id"), (-F.col("best.minus_id")).alias("new_id")))
+    # only groups that met in the filter and hold the same bytes become one; all others stay as they are
+    met.join(apart, "digest", "left_anti").select(
+        "digest", (F.col("size") + F.col("old_size")).alias("both"), F.greatest("best", "old_best").alias("first")) \
+        .write.parquet(f"{path}/same")
+
+    each = snapshot.withColumn("batch", F.lit(0).cast("long")).unionByName(arrived.withColumn("batch", F.lit(1).cast("long")))
+    each.join(spark.read.parquet(f"{path}/same"), "digest", "left").select(
+        "digest", "batch", F.coalesce("both", "size").alias("group_size"), F.coalesce("first", "best").alias("best")) \
+        .write.parquet(f"{path}/groups")
+    return with_group(keys, spark.read.parquet(f"{path}/groups")).select(
         "doc_id", (-F.col("best.minus_id")).alias("keep_id"), "group_size",
         (F.col("doc_id") == -F.col("best.minus_id")).alias("kept"), "digest")
 
 
+def with_group(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every row of ``keys`` with its group. Rows of groups that hold more than one row in ``LARGE``
+    stay where they are: there are fewer than twice ``LARGE`` such groups, so every task gets them."""
+    by = ["digest", "batch"]
+    large = F.col("group_size") > keys.count() // LARGE
+    few = F.broadcast(groups.where(large))
+    return keys.join(few, by).unionByName(keys.join(few.select(by), by, "left_anti").join(groups.where(~large), by))
+
+
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that stay of each group of equal texts."""
-    gone = find_copies(documents).where("not kept").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    """The rows, with all their columns, that stay of each group of equal texts.
+
+    Rows with one id and different texts are told apart. Of rows that repeat both, any one stays.
+    """
+    spark = documents.sparkSession
+    path = scratch_path(spark, "copies-dropped") + "/found"
+    find_copies(documents).select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "kept").write.parquet(path)
+    found = spark.read.parquet(path)
+    same = (F.col("doc_id") == F.col("_id")) & (F.sha2(normalised(), 256) == F.col("_digest"))
+    left = documents.join(found.where("not kept").select("_id", "_digest"), same, "left_anti")
+    repeated = found.where("kept").groupBy("_id", "_digest").count().where("count > 1").select("_id", "_digest")
+    if repeated.isEmpty():
+        return left
+    one = left.join(repeated, same).dropDuplicates(["_id", "_digest"]).select([F.col(f"`{c}`") for c in documents.columns])
+    return left.join(repeated, same, "left_anti").unionByName(one)

@@ -27,6 +27,34 @@ def test_of_equal_texts_the_longest_then_first_stays(spark, odd_documents):
     assert {r.doc_id for r in left.collect()} == {2, 3, 5, 6, 7}
 
 
+def random_texts(spark, n=400):
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choice("ab \t") for _ in range(rng.randrange(7)))) for i in range(n)]
+    return rows, spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_exact_copies_equal_brute_force(spark):
+    rows, documents = random_texts(spark)
+    groups = {}
+    for i, text in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text), []).append((-len(text), i))
+    expected = {i: (min(group)[1], len(group), min(group)[1] == i) for group in groups.values() for _, i in group}
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.find_copies(documents).collect()} == expected
+
+
+def test_only_what_the_filter_lets_through_meets_the_snapshot(spark, monkeypatch):
+    rows, documents = random_texts(spark)
+    distinct = len({re.sub(r"\s", "", text) for _, text in rows})
+    monkeypatch.setattr(exact_dedup, "screen", lambda groups, filters, shards: groups.select("digest").limit(0))
+    assert exact_dedup.find_copies(documents).where("kept").count() > distinct
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    rows = [(1, "some text"), (2, "some text"), (2, "its own text"), (3, "twice"), (3, "twice")]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == [(1, "some text"), (2, "its own text"), (3, "twice")]
+
+
 def test_different_texts_behind_one_digest_are_noticed(spark):
     documents = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c d"), (4, "cd")], "doc_id long, text string")
     pairs = spark.createDataFrame([("x", 1, 2), ("y", 3, 4)], "digest string, old_id long, new_id long")
