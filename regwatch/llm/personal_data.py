@@ -1,10 +1,11 @@
 """Personal data in texts: known forms first, then what stands behind the same labels.
 
 E-mail and IP addresses, card and phone numbers are found by their form. Many of them follow a
-label, such as ``Mobile:`` or ``card #``. Labels and the values behind them make up a graph: a
-label is as sure as the values seen behind it, a value as sure as its best label. After a few
-rounds, labels that nearly always lead to one kind of data mark further values, whatever their
-form, as that kind. All of it is DataFrame code.
+label, such as ``Mobile:`` or ``card #``, or the same few words, such as ``call me on``. These
+patterns and the values behind them make up a graph: a pattern is as sure as the values seen behind
+it, a value as sure as its best pattern. After a few rounds, patterns that nearly always lead to one
+kind of data mark further values as that kind: behind a label whatever their form, behind plain
+words only long numbers. All of it is DataFrame code.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 VALUE = (r"(?<=[:=#]|[:=#] )(?:[+(]{0,2}+[0-9]++(?:(?: - |\)?[ ./-]?\(?)[0-9]++(?![:=#]))*+"
          r"|[^\s:=#])\S*+")
 LABEL = r"([^\s:=#]+ ?[:=#]+) ?$"
+#: Groups of digits in running text, and the one to three plain words before them.
+NUMBER = r"[+(]?[0-9]++(?:[ ./()-]{1,2}+[0-9]++)*+"
+WORDS = r"(?<!\S)((?:\p{L}[\p{L}']*+ ){0,2}\p{L}[\p{L}']*+) $"
 #: Matches whose places are worked out together.
 PART = 500
 
@@ -56,11 +60,21 @@ def has_number(found: Column) -> Column:
     return found.rlike("[0-9@]")
 
 
+def is_long_number(found: Column) -> Column:
+    """As many digits as phone and card numbers have; dates and prices have fewer."""
+    return F.char_length(F.regexp_replace(found, "[^0-9]", "")).between(9, 19)
+
+
+def endings(words: Column) -> Column:
+    """The last word, the last two and the last three of up to three words."""
+    return F.array_distinct(F.array(words, F.regexp_extract(words, r"(\S+ \S+)$", 1), F.regexp_extract(words, r"(\S+)$", 1)))
+
+
 HOLDS = {"email": lambda found: F.lit(True), "ip": is_ip, "card": is_card, "phone": is_phone}
 SPAN = "struct<start: int, stop: int, word: string, label: string>"
 
 
-def matches(text: Column, form: str, holds) -> Column:
+def matches(text: Column, form: str, holds, label: str = LABEL) -> Column:
     """Spans of all matches that pass the check, with the label before each. Places count
     characters; they follow from the lengths of the matches and of the text between them."""
     none = F.array().cast(f"array<{SPAN}>")
@@ -69,7 +83,7 @@ def matches(text: Column, form: str, holds) -> Column:
         start = done["at"] + F.char_length(x["gap"])
         stop = start + F.char_length(x["word"])
         span = F.struct(start.alias("start"), stop.alias("stop"), x["word"].alias("word"),
-                        F.lower(F.regexp_extract(F.right(x["gap"], F.lit(60)), LABEL, 1)).alias("label"))
+                        F.lower(F.regexp_extract(F.right(x["gap"], F.lit(60)), label, 1)).alias("label"))
         return F.struct(stop.alias("at"), F.when(holds(x["word"]), F.concat(done["spans"], F.array(span))).otherwise(
             done["spans"]).alias("spans"))
 
@@ -88,14 +102,16 @@ def matches(text: Column, form: str, holds) -> Column:
 
 
 def find_known(documents: DataFrame) -> DataFrame:
-    """(doc_id, email, ip, card, phone, value): spans of each form, and of words behind a label."""
+    """(doc_id, version, email, ip, card, phone, value, number): spans of each form, of words behind
+    a label, and of long numbers behind plain words. ``version`` tells texts with the same id apart."""
     text = F.coalesce("text", F.lit(""))
     empty = F.array().cast(f"array<{SPAN}>")
-    rows = documents.select("doc_id", text.alias("text"), text.rlike("[0-9]").alias("digits"))
+    rows = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("version"), text.rlike("[0-9]").alias("digits"))
     known = [F.when(F.col("text").contains(NEEDS[kind]) & (F.lit(kind == "email") | F.col("digits")),
                     matches(F.col("text"), form, HOLDS[kind])).otherwise(empty).alias(kind) for kind, form in FORMS.items()]
     value = F.when(F.col("text").rlike("[:=#] ?[^ :=#]*[0-9@]"), matches(F.col("text"), VALUE, has_number)).otherwise(empty)
-    return rows.select("doc_id", *known, value.alias("value"))
+    number = F.when(F.col("digits"), F.filter(matches(F.col("text"), NUMBER, is_long_number, WORDS), lambda s: s["label"] != "")).otherwise(empty)
+    return rows.select("doc_id", "version", *known, value.alias("value"), number.alias("number"))
 
 
 def learn_labels(values: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.7) -> DataFrame:
@@ -125,11 +141,11 @@ def overlap(a: Column, b: Column) -> Column:
 
 
 def find_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, email, ip, card, phone, more) for every row: spans (start, stop) of each known form,
-    and those (kind, start, stop) that only their label gives away.
+    """(doc_id, version, email, ip, card, phone, more) for every row: spans (start, stop) of each
+    known form, and those (kind, start, stop) that only the label or the words before give away.
 
-    Null and empty texts have none. Places count characters from 0, ``stop`` is exclusive.
-    ``doc_id`` names a row; what the labels add is the same for rows that repeat one.
+    Null and empty texts have none. Places count characters from 0, ``stop`` is exclusive. Rows
+    may repeat an id, with the same text or another.
     """
     spark = documents.sparkSession
     path = scratch_path(spark, "personal-data")
@@ -139,15 +155,22 @@ def find_spans(documents: DataFrame) -> DataFrame:
     # a value that a known form covers counts as what that form found there
     form = F.coalesce(*[F.get(F.transform(F.filter(kind, lambda s: overlap(s, F.col("v"))), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["word"].alias("word"))), 0) for kind in FORMS])
-    values = known.select("doc_id", *FORMS, F.explode("value").alias("v")).withColumn("form", form).select(
-        "doc_id", "v.start", F.coalesce("form.word", F.regexp_replace("v.word", r"[.,;:!?)\]}>'\"]+$", "")).alias("word"),
+    behind_words = F.flatten(F.transform("number", lambda s: F.transform(endings(s["label"]), lambda words: F.struct(
+        s["start"].alias("start"), s["stop"].alias("stop"), s["word"].alias("word"), words.alias("label")))))
+    values = known.select("doc_id", "version", *FORMS, F.explode(F.concat("value", behind_words)).alias("v")).withColumn("form", form).select(
+        "doc_id", "version", "v.start", F.coalesce("form.word", F.regexp_replace("v.word", r"[.,;:!?)\]}>'\"]+$", "")).alias("word"),
         "v.label", "form.kind")
     values.write.parquet(f"{path}/values")
     values = spark.read.parquet(f"{path}/values")
-    more = values.where("kind is null").drop("kind").join(learn_labels(values), "label").groupBy("doc_id").agg(
+    more = values.where("kind is null").drop("kind").join(learn_labels(values), "label").groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(
         F.array_sort(F.collect_set(F.struct("kind", "start", (F.col("start") + F.char_length("word")).alias("stop")))).alias("more"))
-    return known.drop("value").join(more, "doc_id", "left").withColumn(
-        "more", F.coalesce("more", F.array().cast("array<struct<kind: string, start: int, stop: int>>")))
+    return known.join(more, same_text(F.col("version")), "left").select(
+        "doc_id", "version", *FORMS, F.coalesce("more", F.array().cast("array<struct<kind: string, start: int, stop: int>>")).alias("more"))
+
+
+def same_text(version: Column) -> Column:
+    """Whether a row's id, which may be null, and its text are those that (_id, _version) name."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version"))
 
 
 def all_spans(with_more: bool) -> Column:
@@ -169,9 +192,9 @@ def spelled(spans: Column) -> Column:
 
 def redact(documents: DataFrame) -> DataFrame:
     """All rows and columns, with ``[EMAIL]`` and the like in place of personal data in ``text``."""
-    found = find_spans(documents).select(F.col("doc_id").alias("_id"), F.array_sort(F.transform(
+    found = find_spans(documents).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.array_sort(F.transform(
         all_spans(True), lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind")))).alias("_spans"))
-    found = found.where(F.size("_spans") > 0).dropDuplicates(["_id"])
+    found = found.where(F.size("_spans") > 0).dropDuplicates(["_id", "_version"])
     text = F.col("text")
 
     def put(done: Column, s: Column) -> Column:
@@ -183,6 +206,6 @@ def redact(documents: DataFrame) -> DataFrame:
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     clean = F.aggregate("_spans", begin, put, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.char_length(text))))
-    joined = documents.join(found, documents["doc_id"] == found["_id"], "left")
+    joined = documents.join(found, same_text(F.xxhash64("text")), "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean)).select(
         *[F.col(f"`{c}`") for c in documents.columns])

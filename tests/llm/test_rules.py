@@ -50,6 +50,22 @@ def test_values_run_on_over_groups_of_digits(spark):
     assert (texts[30], texts[31]) == ("Tel: [PHONE] Room: 5 ok", "Tel: [PHONE]")
 
 
+def test_words_lead_to_unseen_forms(spark):
+    # made-up numbers
+    rows = [(i, f"Please call me on +49 30 12345{i:02} soon") for i in range(8)]
+    rows += [(10 + i, f"It has number 12345678{i:02} here") for i in range(8)]
+    rows += [(20, "call me on 030-1234567"), (21, "It has number 030-1234567"), (22, "Call me on 12 May 2020")]
+    texts = {r.doc_id: r.text for r in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [texts[i] for i in (20, 21, 22)] == ["call me on [PHONE]", rows[-2][1], rows[-1][1]]
+
+
+def test_rows_with_one_id_keep_their_own_spans(spark):
+    # made-up addresses
+    rows = [(1, "a@b.org first"), (1, "then c@d.org"), (1, "nothing"), (None, "e@f.org"), (2, None)]
+    clean = personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.text for r in clean.collect()} == {"[EMAIL] first", "then [EMAIL]", "nothing", "[EMAIL]", None}
+
+
 def test_license_notices(spark, odd_documents):
     rows = [(0, "Some code.\nReleased under the MIT license\nmore"), (1, "licensed under the apache license, version 2.0!"),
             (2, "The driver showed a licence."), (3, None), (4, "Data here are under CC BY 4.0, free to share."),
