@@ -29,6 +29,17 @@ def test_toxic_words_are_learned(spark, odd_documents, no_documents):
     assert [r.score for r in toxicity.score(odd_documents, nothing).collect()] == [0.0] * 8
 
 
+def test_folds_tell_useful_settings_from_useless_ones(spark, odd_documents):
+    rng = random.Random(4)
+    rows = [(i, made_up_text(rng, "abcde") + (" vilest" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
+    labelled = spark.createDataFrame([*rows, (300, None, 0), (301, "not labelled", None)], "doc_id long, text string, label int")
+    good = toxicity.fold_loss(labelled, toxicity.Settings(), folds=2)
+    # so high a penalty keeps every weight at zero, which leaves the share of the labels
+    none = toxicity.fold_loss(labelled, toxicity.Settings(l1=1e6), folds=2)
+    assert good < 0.3 < 0.6 < none < 0.75
+    assert toxicity.fold_loss(odd_documents.selectExpr("doc_id", "text", "null as label"), toxicity.Settings(), folds=2) == 0
+
+
 def test_languages_and_where_they_change(spark, odd_documents, no_documents):
     rng = random.Random(2)
     letters = {"aa": "abcdef", "bb": "defghi", "el": "αβγδε"}
