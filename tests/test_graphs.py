@@ -87,6 +87,18 @@ def test_near_copies_grouped_and_distinct_texts_not(spark):
     assert sim[1] == 1.0 and sim[3] == 1.0 and 0.5 <= sim[2] < 1.0
 
 
+def test_copies_are_found_among_unlike_texts_with_a_smaller_key(spark):
+    # 60 texts share a passage long enough to meet in many bands, and have too little else in common; each has a copy
+    shared = " ".join(f"s{i}" for i in range(60))
+    texts = [(i, shared + " " + " ".join(f"t{i % 60}x{j}" for j in range(40))) for i in range(120)]
+    texts += [(120 + i, t.replace("x39", "x40")) for i, t in texts[:60]]
+    rows = near_copy_groups(spark.createDataFrame(texts, "id bigint, text string"), ["id"], "text").collect()
+    assert sorted(r.id for r in rows) == list(range(180))
+    sets = {i: {tuple(t.split()[k:k + 3]) for k in range(98)} for i, t in texts}
+    assert all(len(sets[r.id] & sets[r.group_id]) > 0.4 * len(sets[r.id] | sets[r.group_id]) for r in rows)
+    assert all(r.group_id <= r.id and (r.similarity == 1.0 or r.id != r.group_id) for r in rows)
+
+
 def test_short_exact_copies_are_found_and_blank_texts_not(spark):
     texts = [(1, "Guard missing"), (2, "guard  missing."), (3, "No guard"), (4, ""), (5, ""), (6, None), (7, None)]
     rows = near_copy_groups(spark.createDataFrame(texts, "id bigint, text string"), ["id"], "text").collect()
