@@ -2,57 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from regwatch.streaming.batches import read_batches, run_available, write_batch
+from regwatch.streaming.batches import by_id_range, read_batches, run_available, write_batch
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ALERT = "activity_nr long, alert_at timestamp, total double, citations long"
+CITATIONS = "activity_nr bigint, citation_id string, load_dt timestamp, initial_penalty double"
 
 
-class PenaltySum(StatefulProcessor):
-    """Keeps an inspection's running sum and the citations in it.
+def first_rows(citations: DataFrame) -> DataFrame:
+    """One row per citation: its first, of several at that instant the one with the greatest penalty."""
+    first = F.min(F.struct("load_dt", (-F.col("initial_penalty")).alias("owed"))).alias("first")
+    return citations.groupBy("activity_nr", "citation_id").agg(first).select(
+        "activity_nr", "citation_id", "first.load_dt", (-F.col("first.owed")).alias("initial_penalty"))
 
-    Rows arrive in the order of ``load_dt``, but a batch may end between rows of the same instant. An alert
-    can therefore be reported again, with a larger total, as long as rows of its own instant arrive.
-    """
 
-    def __init__(self, threshold: float):
-        self.threshold = threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sum = handle.getValueState("sum", "total double, citations long, alert_at long")
-        self.seen = handle.getMapState("seen", "citation_id string", "at long, penalty double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        total, citations, alert_at = self.sum.get() if self.sum.exists() else (0.0, 0, None)
-        alert = None
-        batch = pd.concat(list(rows)).sort_values(["at", "initial_penalty"], ascending=[True, False])
-        for at, same in batch.groupby("at"):
-            if alert_at is not None and at > alert_at:
-                self.seen.clear()  # nothing that follows can change the alert
-                break
-            for citation, penalty in zip(same["citation_id"], same["initial_penalty"]):
-                first, counted = self.seen.getValue((citation,)) if self.seen.containsKey((citation,)) else (at, None)
-                if counted is None or (first == at and penalty > counted):
-                    total += penalty - (counted or 0.0)
-                    citations += counted is None
-                    self.seen.updateValue((citation,), (int(at), float(penalty)))
-            if total >= self.threshold:
-                alert_at = int(at)
-                alert = (key[0], pd.Timestamp(alert_at, unit="us"), total, citations)
-        self.sum.update((float(total), int(citations), alert_at))
-        if alert:
-            yield pd.DataFrame([alert], columns=["activity_nr", "alert_at", "total", "citations"])
-
-    def close(self) -> None:
-        pass
+def penalty_alerts(citations: DataFrame, threshold: float) -> DataFrame:
+    """(activity_nr, alert_at, total, citations): when the running sum of an inspection first reaches ``threshold``."""
+    instants = first_rows(citations).groupBy("activity_nr", "load_dt").agg(
+        F.sum("initial_penalty").alias("total"), F.count(F.lit(1)).alias("citations"))
+    until = Window.partitionBy("activity_nr").orderBy("load_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = instants.select("activity_nr", F.col("load_dt").alias("alert_at"), F.sum("total").over(until).alias("total"),
+                              F.sum("citations").over(until).alias("citations")).where(F.col("total") >= threshold)
+    return reached.groupBy("activity_nr").agg(F.min(F.struct("alert_at", "total", "citations")).alias("first")).select(
+        "activity_nr", "first.*")
 
 
 def start_penalty_alerts(violations: DataFrame, out_dir: str, checkpoint: str, threshold: float = 100_000.0) -> None:
@@ -61,20 +34,34 @@ def start_penalty_alerts(violations: DataFrame, out_dir: str, checkpoint: str, t
     A citation counts once, by its first row (of several at that instant, the one with the greatest
     initial penalty). Rows without a citation id or an initial penalty are left out. Running it again
     after more rows arrive, or after a crash, goes on from the checkpoint.
+
+    Each batch stores its citations by ranges of activity_nr and sums up the inspections it touches from
+    all that is stored in those ranges. An inspection is left alone once rows later than its alert arrive. A batch may
+    end between rows of the same instant, so an alert can be reported again, with a larger total, as
+    long as rows of its own instant arrive.
     """
-    spark = violations.sparkSession
+    base = out_dir.rstrip("/")
     usable = violations.where("activity_nr is not null and citation_id is not null and initial_penalty is not null and load_dt is not null")
-    alerts = usable.select("activity_nr", "citation_id", "initial_penalty", F.unix_micros("load_dt").alias("at")).groupBy(
-        "activity_nr").transformWithStateInPandas(PenaltySum(threshold), outputStructType=ALERT, outputMode="Update", timeMode="None")
-    provider = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKS_DB)
-    try:
-        run_available(alerts.writeStream.outputMode("update").foreachBatch(lambda batch, number: write_batch(batch, out_dir, number)), checkpoint)
-    finally:
-        spark.conf.set(PROVIDER, provider)
-
-
-def read_penalty_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(activity_nr, alert_at, total, citations): one row per alert, as last reported."""
-    return read_batches(spark, out_dir).groupBy("activity_nr").agg(
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(by_id_range(first_rows(batch)), f"{base}/citations", batch_id, partition_by=["id_range"])
+        stored = read_batches(spark, f"{base}/citations", before=batch_id + 1, schema=f"{CITATIONS}, id_range bigint")
+        touched = stored.where(F.col("batch_id") == batch_id).groupBy("id_range", "activity_nr").agg(F.min("load_dt").alias("since"))
+        known = read_penalty_alerts(spark, out_dir, before=batch_id)
+        if known is not None:
+            touched = touched.join(known.select("activity_nr", "alert_at"), "activity_nr", "left").where(
+                "alert_at is null or since <= alert_at")
+        citations = stored.join(touched.select("id_range").distinct(), "id_range", "left_semi").join(
+            touched.select("activity_nr"), "activity_nr", "left_semi")
+        write_batch(penalty_alerts(citations, threshold), f"{base}/alerts", batch_id)
+
+    run_available(usable.select("activity_nr", "citation_id", "load_dt", "initial_penalty").writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def read_penalty_alerts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """(activity_nr, alert_at, total, citations): one row per alert, as last reported; optionally only
+    by batches below ``before``."""
+    alerts = read_batches(spark, f"{out_dir.rstrip('/')}/alerts", before)
+    return None if alerts is None else alerts.groupBy("activity_nr").agg(
         F.max(F.struct("batch_id", "alert_at", "total", "citations")).alias("last")).select("activity_nr", "last.alert_at", "last.total", "last.citations")
