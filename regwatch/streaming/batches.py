@@ -9,7 +9,7 @@ committed attempt of each batch, so nothing is lost, repeated or deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regwatch.sources.state import COMMITS, append_commit, new_version_id, read_table_or_none
@@ -18,10 +18,14 @@ from regwatch.sources.state import COMMITS, append_commit, new_version_id, read_
 ID_RANGE_WIDTH = 100_000
 
 
+def id_range() -> Column:
+    return F.floor(F.col("activity_nr") / F.lit(ID_RANGE_WIDTH)).alias("id_range")
+
+
 def by_id_range(df: DataFrame) -> DataFrame:
     """The rows with their ``id_range``, dealt by it: written by range, they make about one file for
     each range, not one for each range and task."""
-    return df.withColumn("id_range", F.floor(F.col("activity_nr") / F.lit(ID_RANGE_WIDTH))).hint("rebalance", F.col("id_range"))
+    return df.select("*", id_range()).hint("rebalance", F.col("id_range"))
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:

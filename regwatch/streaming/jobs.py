@@ -17,7 +17,7 @@ from regwatch.functions.dates import utc_day
 from regwatch.operators.geocode import first_site_rows, match_addresses
 from regwatch.operators.scope import DEFAULT_OPENED_AFTER, DEFAULT_STATE, scope_state_inspections
 from regwatch.operators.versions import latest_inspection_versions
-from regwatch.streaming.batches import read_batches, run_available, write_batch
+from regwatch.streaming.batches import by_id_range, id_range, read_batches, run_available, write_batch
 from regwatch.sources.state import new_version_id
 
 
@@ -103,11 +103,6 @@ def read_inspection_geocodes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed inspection table
 
-# Width of the activity_nr ranges the keyed table is stored by. Ids rise over time, so a day's
-# load touches few ranges and only those are rewritten.
-ID_RANGE_WIDTH = 100_000
-
-
 def _latest_manifest(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     manifests = read_batches(spark, _out(out_dir, "manifest"), before=before)
     if manifests is None:
@@ -132,19 +127,18 @@ def start_inspection_upserts(inspections: DataFrame, out_dir: str, checkpoint: s
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("id_range", F.floor(F.col("activity_nr") / F.lit(ID_RANGE_WIDTH)))
-        touched = rows.select("id_range").distinct()
+        touched = batch.select(id_range()).distinct()
         previous = _latest_manifest(spark, out_dir, before=batch_id)
-        merged_input = rows
+        merged_input = batch
         if previous is not None:
             stored = spark.read.parquet(table_dir).join(
                 previous.select("id_range", "version"), ["id_range", "version"], "left_semi"
-            ).join(touched, "id_range", "left_semi").drop("version")
-            merged_input = stored.unionByName(rows)
+            ).join(touched, "id_range", "left_semi").drop("id_range", "version")
+            merged_input = stored.unionByName(batch)
         merged = latest_inspection_versions(merged_input).drop("versions")
         version = new_version_id(f"b{batch_id}_")
-        merged.write.mode("errorifexists").partitionBy("id_range").parquet(f"{table_dir}/version={version}")
-        last_day = rows.agg(F.max(utc_day("load_dt"))).first()[0]
+        by_id_range(merged).write.mode("errorifexists").partitionBy("id_range").parquet(f"{table_dir}/version={version}")
+        last_day = batch.agg(F.max(utc_day("load_dt"))).first()[0]
         if previous is not None:
             earlier = previous.agg(F.max("last_day")).first()[0]
             last_day = max(d for d in (last_day, earlier) if d is not None) if (last_day or earlier) else None

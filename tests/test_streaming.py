@@ -3,7 +3,13 @@
 import datetime as dt
 import glob
 
+import pytest
+from pyspark.sql import functions as F
+
+from regwatch.sources.tables import Tables
 from regwatch.streaming.alerts import read_penalty_alerts, start_penalty_alerts
+from regwatch.streaming.batches import ID_RANGE_WIDTH
+from regwatch.streaming.jobs import read_inspection_upserts, start_inspection_upserts
 
 
 def arrive(spark, folder, rows, schema):
@@ -12,6 +18,16 @@ def arrive(spark, folder, rows, schema):
     return spark.readStream.schema(schema).parquet(str(folder))
 
 
+@pytest.fixture
+def several_tasks(spark):
+    """Small shuffles stay in several tasks, as large ones do."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
 def day(n):
     return dt.datetime(2020, 1, n)
 
@@ -38,3 +54,17 @@ def test_a_stream_without_usable_penalties_raises_no_alert(spark, tmp_path):
     start_penalty_alerts(arrive(spark, tmp_path / "in", [(1, None, 500.0, day(1)), (1, "a", None, day(1))], schema),
                          str(tmp_path / "out"), str(tmp_path / "ckpt"))
     assert read_penalty_alerts(spark, str(tmp_path / "out")).isEmpty()
+
+
+def test_the_keyed_table_has_one_file_for_each_range_a_batch_touches(spark, sf0001, several_tasks, tmp_path):
+    # made-up inspections in three ranges of ids, enough of them to be merged by several tasks
+    schema = Tables(spark, sf0001).inspection.schema
+    rows = spark.range(3000).select(*[
+        (F.col("id") % 3 * ID_RANGE_WIDTH + F.col("id") if f.name == "activity_nr" else F.lit(day(1)) if f.name == "load_dt" else F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in schema])
+    for n in (1, 2):
+        rows.withColumn("load_dt", F.lit(day(n))).repartition(8).write.mode("append").parquet(f"{tmp_path}/in")
+        start_inspection_upserts(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+        table = read_inspection_upserts(spark, f"{tmp_path}/out")
+        assert table.where(F.col("load_dt") == day(n)).count() == table.count() == 3000
+        assert len(glob.glob(f"{tmp_path}/out/table/*/*/*.parquet")) == 3 * n
