@@ -3,8 +3,8 @@ three streams in any relative order (a violation may precede its inspection, a n
 may come late), and the written report converges to the batch report over all input.
 
 One streaming query reads the union of the three streams in a common envelope. Each
-micro-batch (1) stores its raw rows per source under its own batch folder, partitioned by
-activity_nr range, then (2) rebuilds
+micro-batch (1) stores its raw rows per source under its own batch folder, one file for each
+range of activity_nr, then (2) rebuilds
 the report only for the activity_nr values the batch touched, from all rows stored so far,
 and stores those rows with the touched ids. The current report takes, for each id, the rows
 of the latest batch that touched it. A replayed batch writes and commits new attempts that supersede the first.
@@ -12,35 +12,25 @@ of the latest batch that touched it. A replayed batch writes and commits new att
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from regwatch.operators.scope import DEFAULT_OPENED_AFTER, DEFAULT_STATE
 from regwatch.plans.reports import state_violation_report
-from regwatch.streaming.batches import read_batches, run_available, write_batch
-
-# Width of the activity_nr ranges the raw rows are stored by.
-ID_RANGE_WIDTH = 100_000
+from regwatch.sources.csv_io import union_by_name
+from regwatch.streaming.batches import by_id_range, id_range, read_batches, run_available, write_batch
 
 REPORT_COLUMNS = ["activity_nr", "citation_id", "standard_paragraph", "line_text", "paragraph_text"]
 
 
-def _id_range(col: str) -> F.Column:
-    return F.floor(F.col(col) / F.lit(ID_RANGE_WIDTH))
-
-
 def _envelope(name: str, stream: DataFrame) -> DataFrame:
-    return stream.select(F.lit(name).alias("source"), "activity_nr", F.to_json(F.struct(*stream.columns)).alias("row"))
+    return stream.select(F.lit(name).alias("source"), "activity_nr", F.struct(*stream.columns).alias(name))
 
 
 def start_violation_report(streams: dict[str, DataFrame], lookup: DataFrame, out_dir: str, checkpoint: str,
                            state: str = DEFAULT_STATE, opened_after=DEFAULT_OPENED_AFTER) -> None:
     """``streams`` maps 'inspection', 'violation', 'violation_gen_duty_std' to streaming frames."""
-    schemas: dict[str, StructType] = {name: s.schema for name, s in streams.items()}
-    union = reduce(DataFrame.unionByName, [_envelope(n, s) for n, s in streams.items()])
+    union = union_by_name([_envelope(n, s) for n, s in streams.items()])
     base = out_dir.rstrip("/")
 
     def stored(spark: SparkSession, name: str, upto: int, touched: DataFrame) -> DataFrame:
@@ -52,15 +42,14 @@ def start_violation_report(streams: dict[str, DataFrame], lookup: DataFrame, out
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for name, schema in schemas.items():
-            rows = batch.where(F.col("source") == name).select(F.from_json("row", schema).alias("r")).select("r.*")
-            write_batch(rows.withColumn("id_range", _id_range("activity_nr")), f"{base}/raw/{name}", batch_id,
-                        partition_by=["id_range"])
+        for name in streams:
+            rows = batch.where(F.col("source") == name).select(f"{name}.*")
+            write_batch(by_id_range(rows), f"{base}/raw/{name}", batch_id, partition_by=["id_range"])
         touched = batch.where(F.col("activity_nr").isNotNull()).select("activity_nr").distinct()
         write_batch(touched, f"{base}/touched", batch_id)
         touched = read_batches(spark, f"{base}/touched").where(F.col("batch_id") == batch_id).select(
-            "activity_nr", _id_range("activity_nr").alias("id_range"))
-        tables = {n: stored(spark, n, batch_id, touched) for n in schemas}
+            "activity_nr", id_range())
+        tables = {n: stored(spark, n, batch_id, touched) for n in streams}
         report = state_violation_report(tables["inspection"], tables["violation"], tables["violation_gen_duty_std"],
                                         lookup, state, opened_after)
         write_batch(report, f"{base}/report", batch_id)
