@@ -8,13 +8,15 @@ aggregation per label. Citations whose code is missing or finds no rule are scor
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regwatch.session import scratch_path
+
 NUM_FEATURES = 1 << 12
 
 
@@ -32,13 +34,12 @@ def labelled_citations(violation: DataFrame, narratives: DataFrame, lookup: Data
     ).withColumn("matched", F.coalesce("matched", F.lit(False)))
 
 
-def text_features() -> Pipeline:
-    """Narrative text to TF-IDF feature vectors."""
-    return Pipeline(stages=[
+def term_frequencies() -> PipelineModel:
+    """Narrative text to vectors of hashed term frequencies."""
+    return PipelineModel(stages=[
         RegexTokenizer(inputCol="line_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
     ])
 
 
@@ -46,11 +47,19 @@ def train_and_score(citations: DataFrame, holdout: float = 0.2, seed: int = 7):
     """Fit on matched citations, report held-out accuracy, score the unmatched ones.
 
     Returns ``(scored, accuracy)``: scored rows are (activity_nr, citation_id, standard,
-    suggested_paragraph, confidence); accuracy is measured on the held-out share.
+    suggested_paragraph, confidence); accuracy is measured on the held-out share, which a hash of the
+    citation's key picks. Every step reads the citations, so they are stored once, as vectors.
     """
+    spark = citations.sparkSession
+    path = scratch_path(spark, "citation-vectors")
+    chance = F.pmod(F.xxhash64("activity_nr", "citation_id", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    term_frequencies().transform(citations).select(
+        "activity_nr", "citation_id", "standard", "standard_paragraph", "matched", "tf", (chance < holdout).alias("held_out"),
+    ).write.parquet(f"{path}/rows")
+    citations = spark.read.parquet(f"{path}/rows")
     training = citations.where(F.col("matched"))
-    fit_rows, test_rows = training.randomSplit([1 - holdout, holdout], seed)
-    features = text_features().fit(fit_rows)
+    fit_rows, test_rows = training.where(~F.col("held_out")), training.where("held_out")
+    features = IDF(inputCol="tf", outputCol="features").fit(fit_rows)
     indexer = StringIndexer(inputCol="standard_paragraph", outputCol="label", handleInvalid="skip").fit(fit_rows)
     model = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0).fit(
         indexer.transform(features.transform(fit_rows))

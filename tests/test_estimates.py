@@ -64,3 +64,17 @@ def test_classifier_scores_unmatched_citations(spark, sf001):
     assert len(rows) == unmatched
     assert all(r.suggested_paragraph is not None and 0.0 <= r.confidence <= 1.0 for r in rows)
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_held_out_citations_do_not_depend_on_how_rows_are_dealt(spark):
+    # made-up citations: one word tells the rule for most of them
+    from regwatch.operators.classifier import train_and_score
+
+    rows = [(n, "01", "x", f"rule {n % 3}" if n % 10 else None, f"{'guard ladder noise'.split()[(n + (n % 7 == 0)) % 3]} missing", n % 10 > 0)
+            for n in range(300)]
+    cited = spark.createDataFrame(rows, "activity_nr bigint, citation_id string, standard string, standard_paragraph string, line_text string, matched boolean")
+    results = []
+    for tasks in (1, 7):
+        scored, accuracy = train_and_score(cited.repartition(tasks, "activity_nr"))
+        results.append((accuracy, sorted((r.activity_nr, r.suggested_paragraph, round(r.confidence, 9)) for r in scored.collect())))
+    assert results[0] == results[1] and results[0][0] > 0.6 and len(results[0][1]) == 30
