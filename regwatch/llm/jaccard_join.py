@@ -12,21 +12,24 @@ Groups of near copies can be very large, and all pairs in one are too many. Only
 change a component are looked for: first between neighbours and to the first text of each shared
 n-gram, then, where components still share an n-gram, twice between one text of the largest and all
 texts of the others, and finally between all texts of different components. No link between
-components is lost by that.
+components is lost by that. Of texts with equal sets, only the one with the smallest id takes part;
+the others are linked to it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regwatch.llm.arrays import per_task, shingle_sets, sum_vectors, text_blocks, vector_blocks
-from regwatch.llm.lookup import texts_of
+from regwatch.llm.lookup import PLACES, rows_of, texts_of
 from regwatch.session import scratch_path
 
 #: Places of the count table. More tell frequent n-grams apart in a larger corpus.
@@ -42,7 +45,7 @@ BITS = 4
 
 
 def count_ngrams(documents: DataFrame, words: int, path: str) -> tuple[np.ndarray, DataFrame]:
-    """The count table over all texts, and (doc_id, n_shingles, bits) of every text."""
+    """The count table over all texts, and (doc_id, n_shingles, bits, digest) of every text."""
 
     def count(task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
@@ -52,19 +55,39 @@ def count_ngrams(documents: DataFrame, words: int, path: str) -> tuple[np.ndarra
             sizes = pa.array([len(s) for s in sets], pa.int64())
             nothing = pa.nulls(len(sets), pa.int64())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_shingles": sizes,
-                                   "bits": pa.array([bitmap(s) for s in sets], pa.binary()), "task": nothing,
-                                   "block": nothing, "part": pa.nulls(len(sets), pa.binary())})
+                                   "bits": pa.array([bitmap(s) for s in sets], pa.binary()), "digest": digests(sets),
+                                   "task": nothing, "block": nothing, "part": pa.nulls(len(sets), pa.binary())})
         parts = vector_blocks(task, total)
         nothing = pa.nulls(len(parts), pa.int64())
-        yield pa.record_batch([nothing, nothing, pa.nulls(len(parts), pa.binary()), *parts.columns],
-                              ["doc_id", "n_shingles", "bits", *parts.schema.names])
+        yield pa.record_batch([nothing, nothing, pa.nulls(len(parts), pa.binary()), nothing, *parts.columns],
+                              ["doc_id", "n_shingles", "bits", "digest", *parts.schema.names])
 
     counted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        per_task(count), "doc_id long, n_shingles long, bits binary, task long, block long, part binary")
+        per_task(count), "doc_id long, n_shingles long, bits binary, digest long, task long, block long, part binary")
     counted.write.parquet(path)
     counted = documents.sparkSession.read.parquet(path)
     table = sum_vectors(counted.where("part is not null").select("task", "block", "part"), COUNTERS)
-    return table, counted.where("part is null").select("doc_id", "n_shingles", "bits")
+    return table, counted.where("part is null").select("doc_id", "n_shingles", "bits", "digest")
+
+
+def digests(sets: list[np.ndarray]) -> np.ndarray:
+    """One number for each set; equal sets have the same."""
+    return np.frombuffer(b"".join(hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets), np.int64)
+
+
+def first_of_equal(sets: DataFrame, path: str) -> DataFrame:
+    """(digest, first, n) of the sets that several texts have; ``first`` is the smallest id. Empty sets are left out."""
+    sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n")).where("n > 1").write.parquet(path)
+    return sets.sparkSession.read.parquet(path)
+
+
+def most_repeated(equal: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(digests, first ids) of repeated sets in order: the most frequent one for each of ``PLACES`` places, so the
+    list has a bound. The texts of sets that find no place are all compared."""
+    top = equal.groupBy(F.pmod("digest", F.lit(PLACES))).agg(F.max(F.struct("n", "digest", "first")).alias("top")).select("top.*").toArrow()
+    found, first = top.column("digest").to_numpy(), top.column("first").to_numpy()
+    order = np.argsort(found)
+    return found[order], first[order]
 
 
 def bitmap(ngrams: np.ndarray) -> bytes:
@@ -107,18 +130,23 @@ def in_order(ngrams: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.sort((level << np.uint64(LEVEL_BITS)) | (ngrams >> np.uint64(64 - LEVEL_BITS))).view(np.int64)
 
 
-def rarest_ngrams(documents: DataFrame, levels, words: int, percent: int) -> DataFrame:
+def rarest_ngrams(documents: DataFrame, levels, repeated, words: int, percent: int) -> DataFrame:
     """(doc_id, ngram, size_reach): the n-grams of each set that a similar set may meet first.
 
     ``size_reach`` is the set's size << 32 | its reach: the largest size that a similar set can have
     if this n-gram is the first that both share. All n-grams before it are then lost for the overlap.
+    Of the ``repeated`` sets, only the texts with the first id have rows.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_blocks(batches):
             sets = shingle_sets(data, offsets, words)
             sizes = np.array([len(s) for s in sets])
-            prefix = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+            known, first = repeated.value
+            own, ids = digests(sets), pc.fill_null(batch.column("doc_id"), -1).to_numpy()
+            at = np.searchsorted(known, own)
+            copy = (np.append(known, 0)[at] == own) & (np.append(first, -1)[at] != ids) & (at < len(known))
+            prefix = np.where((sizes > 0) & ~copy, sizes - -(-percent * sizes // 100) + 1, 0)
             total = int(prefix.sum())
             place = np.arange(total) - np.repeat(np.cumsum(prefix) - prefix, prefix)
             size = np.repeat(sizes, prefix)
@@ -205,8 +233,12 @@ def likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def linked(documents: DataFrame, sets: DataFrame, pairs: DataFrame, levels, words: int, percent: int, path: str) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    likely(pairs, sets, percent).write.parquet(f"{path}/pairs")
-    pairs = documents.sparkSession.read.parquet(f"{path}/pairs")
+    spark = documents.sparkSession
+    pairs.write.parquet(f"{path}/candidates")
+    pairs = spark.read.parquet(f"{path}/candidates")
+    own = rows_of(sets.select("doc_id", "n_shingles", "bits"), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    likely(pairs, own, percent).write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
 
     members = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
     texts = texts_of(documents, members).join(members, "doc_id")
@@ -225,7 +257,7 @@ def linked(documents: DataFrame, sets: DataFrame, pairs: DataFrame, levels, word
             yield pa.record_batch({"a": a[keep], "b": b[keep]})
 
     both.mapInArrow(compare, "a long, b long").write.parquet(f"{path}/links")
-    return documents.sparkSession.read.parquet(f"{path}/links")
+    return spark.read.parquet(f"{path}/links")
 
 
 def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -241,12 +273,14 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
     path = scratch_path(spark, "near-copies")
     counts, sets = count_ngrams(documents, words, f"{path}/counts")
     levels = spark.sparkContext.broadcast(frequency_levels(counts))  # COUNTERS numbers, whatever the input
+    equal = first_of_equal(sets, f"{path}/equal")
+    repeated = spark.sparkContext.broadcast(most_repeated(equal))
 
     frequent = F.col("ngram") >= (FREQUENT << LEVEL_BITS)
     lane = F.when(frequent, F.pmod(F.hash("doc_id"), F.lit(LANES))).otherwise(0)
     lanes = Window.partitionBy("ngram", "lane")
     group = lanes.orderBy("size_reach", "doc_id")
-    met = rarest_ngrams(documents, levels, words, percent).withColumn("lane", lane).select(
+    met = rarest_ngrams(documents, levels, repeated, words, percent).withColumn("lane", lane).select(
         "*", F.lag(F.struct("doc_id", "size_reach")).over(group).alias("before"),
         F.lead("doc_id").over(group).alias("after"),
         F.first(F.struct("doc_id", "size_reach")).over(group).alias("first"),
@@ -268,6 +302,7 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
         own = own.join(open_groups.where("low < high").select("ngram", "leader"), "ngram").where(F.col("leader") <= reach()).drop("leader")
         own.write.parquet(f"{path}/{step}-open")
         own = spark.read.parquet(f"{path}/{step}-open")
+        met = own.select("doc_id", "ngram", "size_reach")  # what is settled stays so
         # the same text stands for a component in most of the n-grams that the component shares
         one = F.struct(F.xxhash64("doc_id", F.lit(step)).alias("mark"), "doc_id", "size_reach")
         largest = own.groupBy("ngram", "component").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one")).groupBy("ngram").agg(
@@ -282,7 +317,10 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75) -> Data
             both = small.drop("one").join(others, (F.col("ngram") == F.col("shared")) & in_reach("size_reach", "other_reach") & F.expr(
                 "component != other_component and (other_component = top or doc_id < other)"))
         links = linked(documents, sets, candidates(both), levels, words, percent, f"{path}/{step}")
-        groups = components(groups.toDF("a", "b").unionByName(links), f"{path}/{step}/components")
+        links = groups.toDF("a", "b").unionByName(links)
+        if step == "rest":
+            links = links.unionByName(sets.join(equal, "digest").where("n_shingles > 0 and first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+        groups = components(links, f"{path}/{step}/components")
 
     return sets.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -105,6 +105,24 @@ def test_texts_that_share_a_passage_make_few_pairs(spark, monkeypatch):
     assert sum(counted) < 2 * len(texts)
 
 
+def test_of_equal_sets_one_text_is_compared(spark, monkeypatch):
+    # made-up texts: copies that differ in case and blanks, one near copy, and an id that stands for two texts
+    words = [f"w{i}" for i in range(60)]
+    texts = [(i, (" " * (1 + i % 3)).join(words).replace("w7", "W7" if i % 2 else "w7")) for i in range(5, 305)]
+    texts += [(3, " ".join([*words, "more"])), (9, "another text"), (400, "another text"), (401, None), (None, " ".join(words))]
+    counted, candidates = [], jaccard_join.candidates
+
+    def count(meetings):
+        pairs = candidates(meetings)
+        counted.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "candidates", count)
+    found = jaccard_join.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 3 for i in [3, *range(5, 305), 400]} | {401: 401, None: None}
+    assert sum(counted) < 10
+
+
 def test_components_of_chains_stars_and_random_links(spark, tmp_path):
     rng = random.Random(5)
     pairs = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(239, i) for i in range(200, 239)]
