@@ -105,8 +105,8 @@ class WordEncoder:
 
     SLOTS = 1 << 21
 
-    def __init__(self, encode: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -119,7 +119,7 @@ class WordEncoder:
         starts, first = split_words(data, offsets)
         ends = np.append(starts[1:], len(data))
         hashes = hash_spans(data, starts, ends)
-        if len(self.hashes) > REMEMBERED:
+        if len(self.hashes) > self.remembered:
             self.forget()
         slots = (hashes & np.uint64(self.SLOTS - 1)).astype(np.int64)
         word = self.slots[slots].astype(np.int64)

@@ -26,6 +26,10 @@ from regwatch.session import scratch_path
 SPARE = 4
 #: Items in one group of a round, on average.
 GROUP_ITEMS = 50_000
+#: The tokenizer library gets so many words at once; its results take a few kB for each until their ids are read.
+WORDS_AT_ONCE = 2048
+#: Distinct words that a worker remembers; most words beyond the frequent ones never come again.
+REMEMBERED = 1 << 18
 
 
 @functools.lru_cache(1)
@@ -39,11 +43,15 @@ def encoder_of(tokenizer: str) -> WordEncoder:
 
     def encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = data.tobytes()
-        words = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        ids = [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
-
-    return WordEncoder(encode)
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(starts), WORDS_AT_ONCE):
+            words = [raw[a:b].decode() for a, b in zip(starts[at:at + WORDS_AT_ONCE].tolist(), ends[at:at + WORDS_AT_ONCE].tolist())]
+            found = [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)]
+            ids.append(np.array([i for x in found for i in x], np.uint32))
+            counts.append(np.array([len(x) for x in found], np.int64))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    return WordEncoder(encode, REMEMBERED)
 
 
 def cut(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:

@@ -59,3 +59,24 @@ def test_best_fit_takes_the_fullest_bin_with_room(spark, monkeypatch, odd_docume
     assert held.max() <= 100 and len(held) <= 1.05 * held.sum() / 100 + 1
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own["offset"].tolist() == (own["length"].cumsum() - own["length"]).tolist()
+
+
+def test_the_library_gets_few_words_at_once(monkeypatch):
+    import tokenizers
+
+    sizes = []
+
+    class Library:
+        @classmethod
+        def from_str(cls, text):
+            return cls()
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            sizes.append(len(words))
+            return [type("Found", (), {"ids": [len(w), 7]}) for w in words]
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Library)
+    data = np.frombuffer(" ".join(f"w{'x' * (i % 90)}{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(9000)).encode(), np.uint8)
+    ids, ends = packing.encoder_of.__wrapped__("").texts(data, np.array([0, len(data)]))
+    assert sum(sizes) > packing.WORDS_AT_ONCE >= max(sizes)
+    assert ids[::2].sum() == len(data) and (ids[1::2] == 7).all() and ends.tolist() == [0, len(ids)]
